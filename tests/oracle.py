@@ -25,7 +25,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, 6) + 0.0
+        return float(f"{v:.9g}") + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
