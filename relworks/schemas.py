@@ -15,32 +15,32 @@ TS = T.TimestampNTZType()
 D = T.DateType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-USERS = _struct(("id", L), ("firstname", S), ("lastname", S), ("username", S), ("email", S),
+USERS = struct_of(("id", L), ("firstname", S), ("lastname", S), ("username", S), ("email", S),
                 ("password_hash", S), ("created_at", TS), ("updated_at", TS), ("is_deleted", B))
-USER_DATA = _struct(("user_id", L), ("gender", S), ("birthday", D), ("country", S), ("hometown", S),
+USER_DATA = struct_of(("user_id", L), ("gender", S), ("birthday", D), ("country", S), ("hometown", S),
                     ("bio", S), ("created_at", TS), ("updated_at", TS))
-CHANNELS = _struct(("id", L), ("user_id", L), ("channel_name", S), ("description", S),
+CHANNELS = struct_of(("id", L), ("user_id", L), ("channel_name", S), ("description", S),
                    ("primary_language", S), ("created_at", TS), ("updated_at", TS), ("is_deleted", B))
-VIDEOS = _struct(("id", L), ("channel_id", L), ("video_name", S), ("description", S), ("uniq_id", S),
+VIDEOS = struct_of(("id", L), ("channel_id", L), ("video_name", S), ("description", S), ("uniq_id", S),
                  ("viewcount", L), ("video_length", L), ("likes_count", L), ("metadata", S),
                  ("created_at", TS), ("updated_at", TS), ("is_deleted", B))
-VIDEO_LIKES = _struct(("user_id", L), ("video_id", L), ("is_dislike", B))
-VIDEO_COMMENTS = _struct(("id", L), ("user_id", L), ("video_id", L), ("comment_text", S),
+VIDEO_LIKES = struct_of(("user_id", L), ("video_id", L), ("is_dislike", B))
+VIDEO_COMMENTS = struct_of(("id", L), ("user_id", L), ("video_id", L), ("comment_text", S),
                          ("parent_comment", L), ("created_at", TS), ("updated_at", TS), ("is_deleted", B))
-CHANNEL_SUBSCRIPTIONS = _struct(("user_id", L), ("channel_id", L), ("created_at", TS),
+CHANNEL_SUBSCRIPTIONS = struct_of(("user_id", L), ("channel_id", L), ("created_at", TS),
                                 ("is_unsubbed", B), ("unsubbed_at", TS))
-VIDEO_CATEGORIES = _struct(("id", L), ("category_name", S), ("created_at", TS), ("updated_at", TS),
+VIDEO_CATEGORIES = struct_of(("id", L), ("category_name", S), ("created_at", TS), ("updated_at", TS),
                            ("is_deleted", B))
-VIDEO_CATEGORIES_RELATIONS = _struct(("video_id", L), ("category_id", L))
-LIKE_REQUESTS = _struct(("seq", L), ("user_id", L), ("video_id", L), ("is_dislike", B), ("client", S),
+VIDEO_CATEGORIES_RELATIONS = struct_of(("video_id", L), ("category_id", L))
+LIKE_REQUESTS = struct_of(("seq", L), ("user_id", L), ("video_id", L), ("is_dislike", B), ("client", S),
                         ("requested_at", TS))
-FRIEND_REQUESTS = _struct(("initiator_user_id", L), ("target_user_id", L), ("status", S),
+FRIEND_REQUESTS = struct_of(("initiator_user_id", L), ("target_user_id", L), ("status", S),
                           ("requested_at", S))
-MESSAGES = _struct(("id", L), ("from_user_id", L), ("to_user_id", L), ("body", S), ("created_at", TS))
+MESSAGES = struct_of(("id", L), ("from_user_id", L), ("to_user_id", L), ("body", S), ("created_at", TS))
 
 TABLES: dict[str, T.StructType] = {
     "users": USERS,
