@@ -6,6 +6,7 @@ so a retried job recomputes the same result from the same snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,16 @@ def read_back(spark: SparkSession, location: str, schema: T.StructType | None =
     return reader.parquet(location)
 
 
+def read_if_exists(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``location``, or None when nothing has been written there yet."""
+    try:
+        return read_back(spark, location, schema)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def register_view(name: str, df: DataFrame) -> DataFrame:
     """A named, replaceable, lazily evaluated query (a temp view)."""
     df.createOrReplaceTempView(name)
