@@ -22,7 +22,9 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
     """
     out_dir = out_dir or run_dir(spark, "archive_like_requests")
     reqs = stream_table(spark, base, "like_requests", max_files_per_trigger).dropDuplicates(["seq"])
-    rows = reqs.withColumn("request_date", F.to_date("requested_at"))
+    # One task per request date and micro-batch writes that date's file, instead of every
+    # task writing a small file into every date folder.
+    rows = reqs.withColumn("request_date", F.to_date("requested_at")).repartition("request_date")
     writer = (rows.writeStream.format("parquet").option("path", f"{out_dir}/archive")
                   .option("compression", "zstd").partitionBy("request_date").outputMode("append"))
     run_available(writer, f"{out_dir}/_checkpoint")
