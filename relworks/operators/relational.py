@@ -26,22 +26,26 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, position: str = "posit
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
-                    rank: str = "rank", salt: Column | None = None, buckets: int = 32) -> DataFrame:
+                    rank: str = "rank", salt: Column | None = None, buckets: int | None = None) -> DataFrame:
     """The first ``n`` rows of every group of ``keys`` in ``order``, ranked from 1.
 
-    A hot group is not sent whole to one task: rows are first split by ``salt`` (by default a
-    hash of every column) into ``buckets`` sub-groups, each keeps its own best ``n``, and the
-    final ranking sees at most ``n * buckets`` rows per group.
+    ``row_number() <= n`` over a partitioned window plans as a partial WindowGroupLimit on
+    the map side, so each task ships at most ``n`` rows per group into the shuffle and a
+    hot group reaches its final task as at most ``n`` rows per map task. For ``n`` above
+    the optimiser's group-limit threshold, pass ``buckets`` to split each group by ``salt``
+    (default: a hash of every column) into sub-groups that keep their own best ``n`` first.
     """
     keys = list(keys)
-    if salt is None:
-        salt = F.xxhash64(*df.columns)
-    bucket = F.pmod(salt, F.lit(buckets))
-    local = Window.partitionBy(*keys, bucket).orderBy(*order)
-    pre = (df.withColumn("_bucket", bucket)
-             .withColumn("_local", F.row_number().over(local))
-             .where(F.col("_local") <= n)
-             .drop("_bucket", "_local"))
+    pre = df
+    if buckets:
+        if salt is None:
+            salt = F.xxhash64(*df.columns)
+        bucket = F.pmod(salt, F.lit(buckets))
+        local = Window.partitionBy(*keys, bucket).orderBy(*order)
+        pre = (df.withColumn("_bucket", bucket)
+                 .withColumn("_local", F.row_number().over(local))
+                 .where(F.col("_local") <= n)
+                 .drop("_bucket", "_local"))
     final = Window.partitionBy(*keys).orderBy(*order)
     return (pre.withColumn(rank, F.row_number().over(final).cast("int"))
                .where(F.col(rank) <= n))

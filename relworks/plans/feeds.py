@@ -33,9 +33,9 @@ def channel_videos(channels: DataFrame, videos: DataFrame) -> DataFrame:
 def top_feed(subs: DataFrame, channels: DataFrame, videos: DataFrame, limit: int = 10) -> DataFrame:
     """Per user, the ``limit`` newest videos of actively subscribed, existing channels."""
     per_channel = top_n_per_group(channel_videos(channels, videos), ["channel_id"], newest_first(), limit,
-                                  rank="_crank", salt=F.xxhash64("video_id")).drop("_crank")
+                                  rank="_crank").drop("_crank")
     candidates = active_subscriptions(subs).join(per_channel, "channel_id")
-    ranked = top_n_per_group(candidates, ["user_id"], newest_first(), limit, salt=F.xxhash64("channel_id"))
+    ranked = top_n_per_group(candidates, ["user_id"], newest_first(), limit)
     return ranked.select("user_id", "rank", "video_id", "video_name", "channel_name", "created_at")
 
 

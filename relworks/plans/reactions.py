@@ -147,8 +147,7 @@ def weekly_trending_videos(spark: SparkSession, base: str, n: int = 10) -> DataF
              .where((F.col("outcome") == "ok") & ~F.coalesce(F.col("is_dislike"), F.lit(False)))
              .join(weeks, "seq"))
     gained = liked.groupBy("week_start", "video_id").agg(F.count(F.lit(1)).alias("gained"))
-    ranked = top_n_per_group(gained, ["week_start"], [F.col("gained").desc(), F.col("video_id").asc()], n,
-                             salt=F.xxhash64("video_id"))
+    ranked = top_n_per_group(gained, ["week_start"], [F.col("gained").desc(), F.col("video_id").asc()], n)
     return ranked.select("week_start", "rank", "video_id", "gained")
 
 

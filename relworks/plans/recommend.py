@@ -37,8 +37,7 @@ def recommend_channels(subs: DataFrame, likes: DataFrame, videos: DataFrame, cha
                   .join(channels.select(F.col("id").alias("channel_id")), "channel_id", "left_semi")
                   .join(known, ["user_id", "channel_id"], "left_anti")
                   .join(owned, ["user_id", "channel_id"], "left_anti"))
-    ranked = top_n_per_group(candidates, ["user_id"], [F.col("score").desc(), F.col("channel_id").asc()], n,
-                             salt=F.xxhash64("channel_id"))
+    ranked = top_n_per_group(candidates, ["user_id"], [F.col("score").desc(), F.col("channel_id").asc()], n)
     return ranked.select("user_id", "rank", "channel_id", "score")
 
 

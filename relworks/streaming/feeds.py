@@ -31,14 +31,14 @@ def subscription_feed_stream(spark: SparkSession, base: str, limit: int = 10, ou
 
     def merge(new_videos: DataFrame, batch_id: int) -> None:
         per_channel = top_n_per_group(channel_videos(channels, new_videos), ["channel_id"], newest_first(), limit,
-                                      rank="_crank", salt=F.xxhash64("video_id")).drop("_crank")
+                                      rank="_crank").drop("_crank")
         fresh = subs.join(per_channel, "channel_id").select(*[c for c in FEED_COLUMNS if c != "rank"])
         previous = read_if_exists(spark, feed_at)
         if previous is not None:
             current = latest_per_key(previous.where(F.col("batch_id") < batch_id), ["user_id"])
             fresh = fresh.unionByName(current.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
                                              .select(*fresh.columns))
-        ranked = top_n_per_group(fresh, ["user_id"], newest_first(), limit, salt=F.xxhash64("video_id"))
+        ranked = top_n_per_group(fresh, ["user_id"], newest_first(), limit)
         write_batch(ranked.select(*FEED_COLUMNS), feed_at, batch_id)
 
     videos = stream_table(spark, base, "videos", max_files_per_trigger)
