@@ -11,6 +11,8 @@ Outcome of a request, first that applies: 'null_key', 'unknown_user', 'unknown_v
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,27 +41,41 @@ def first_per_pair(requests: DataFrame) -> DataFrame:
                     .groupBy("user_id", "video_id").agg(F.min("seq").alias("first_seq")))
 
 
-def outcomes(requests: DataFrame, likes: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
-    """One outcome per distinct request: (seq, user_id, video_id, is_dislike, outcome).
+def outcomes(requests: DataFrame, likes: DataFrame, users: DataFrame, videos: DataFrame,
+             keep: Sequence[str] = ()) -> DataFrame:
+    """One outcome per distinct request: (seq, user_id, video_id, is_dislike, outcome, *keep).
 
-    Existence checks run once per distinct (user, video) pair rather than per request,
-    and the pair facts are joined back to the requests in one join on the pair.
+    Requests with both keys are shuffled once, by (user_id, video_id); replay removal (a
+    replay repeats its pair and seq) and the first seq of every pair are then computed in
+    place without another exchange. User, video and stored-pair existence are checked once
+    per distinct pair, not per request, and the pair facts join back to the requests on
+    the partitioning they already have. Requests with a NULL key skip all of that.
     """
-    reqs = distinct_requests(requests)
-    pairs = first_per_pair(reqs)
+    cols = ["seq", "user_id", "video_id", "is_dislike", *keep]
+    keyed = F.col("user_id").isNotNull() & F.col("video_id").isNotNull()
+    nulls = (distinct_requests(requests.where(~keyed).select(*cols))
+             .withColumn("outcome", F.lit("null_key")))
+    pair = Window.partitionBy("user_id", "video_id")
+    by_pair = (requests.where(keyed).select(*cols)
+                       .repartition("user_id", "video_id")
+                       .groupBy("user_id", "video_id", "seq")
+                       .agg(*[F.first(c).alias(c) for c in cols[3:]])
+                       .withColumn("first_seq", F.min("seq").over(pair)))
+    firsts = by_pair.where(F.col("seq") == F.col("first_seq")).select("user_id", "video_id")
     user_ids = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_known"))
     video_ids = videos.select(F.col("id").alias("video_id"), F.lit(True).alias("video_known"))
     stored = likes.select("user_id", "video_id", F.lit(True).alias("stored")).dropDuplicates(["user_id", "video_id"])
-    facts = (pairs.join(user_ids, "user_id", "left")
-                  .join(video_ids, "video_id", "left")
-                  .join(stored, ["user_id", "video_id"], "left"))
-    j = reqs.select("seq", "user_id", "video_id", "is_dislike").join(facts, ["user_id", "video_id"], "left")
-    outcome = (F.when(F.col("user_id").isNull() | F.col("video_id").isNull(), "null_key")
-                .when(F.col("user_known").isNull(), "unknown_user")
+    facts = (firsts.join(user_ids, "user_id", "left")
+                   .join(video_ids, "video_id", "left")
+                   .join(stored, ["user_id", "video_id"], "left"))
+    judged = by_pair.join(facts, ["user_id", "video_id"], "left")
+    outcome = (F.when(F.col("user_known").isNull(), "unknown_user")
                 .when(F.col("video_known").isNull(), "unknown_video")
                 .when(F.col("stored").isNotNull() | (F.col("seq") != F.col("first_seq")), "duplicate")
                 .otherwise("ok"))
-    return j.select("seq", "user_id", "video_id", "is_dislike", outcome.alias("outcome"))
+    return (judged.select(*cols, outcome.alias("outcome"))
+                  .unionByName(nulls)
+                  .select("seq", "user_id", "video_id", "is_dislike", "outcome", *keep))
 
 
 def accepted_per_video(outcome_rows: DataFrame) -> DataFrame:
@@ -128,8 +144,8 @@ def assign_reaction_ids(spark: SparkSession, base: str, start: int = 0) -> DataF
 def daily_accepted_likes(spark: SparkSession, base: str) -> DataFrame:
     """Per request date: requests, accepted likes, accepted dislikes and refusals."""
     requests, likes, users, videos = _batch_inputs(spark, base)
-    dated = distinct_requests(requests).select("seq", F.to_date("requested_at").alias("request_date"))
-    out = outcomes(requests, likes, users, videos).join(dated, "seq")
+    out = (outcomes(requests, likes, users, videos, keep=["requested_at"])
+           .withColumn("request_date", F.to_date("requested_at")))
     ok = F.col("outcome") == "ok"
     disliked = F.coalesce(F.col("is_dislike"), F.lit(False))
     return out.groupBy("request_date").agg(
@@ -142,10 +158,9 @@ def daily_accepted_likes(spark: SparkSession, base: str) -> DataFrame:
 def weekly_trending_videos(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Per ISO week (named by its Monday), the ``n`` videos that gained most accepted likes."""
     requests, likes, users, videos = _batch_inputs(spark, base)
-    weeks = distinct_requests(requests).select("seq", F.date_trunc("week", "requested_at").cast("date").alias("week_start"))
-    liked = (outcomes(requests, likes, users, videos)
+    liked = (outcomes(requests, likes, users, videos, keep=["requested_at"])
              .where((F.col("outcome") == "ok") & ~F.coalesce(F.col("is_dislike"), F.lit(False)))
-             .join(weeks, "seq"))
+             .withColumn("week_start", F.date_trunc("week", "requested_at").cast("date")))
     gained = liked.groupBy("week_start", "video_id").agg(F.count(F.lit(1)).alias("gained"))
     ranked = top_n_per_group(gained, ["week_start"], [F.col("gained").desc(), F.col("video_id").asc()], n)
     return ranked.select("week_start", "rank", "video_id", "gained")
