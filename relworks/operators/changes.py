@@ -27,6 +27,33 @@ def backfill(df: DataFrame, cols: Sequence[str], value: Column, only_null: bool
     return df.withColumns({c: F.coalesce(F.col(c), value) if only_null else value for c in cols})
 
 
+def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add columns the input omits, with their defaults (``NOW()``, ``FALSE``, ``0`` ...).
+
+    Only absent columns are filled: an explicit NULL in a present column stays NULL, as in
+    an INSERT that names the column.
+    """
+    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
+def insert_select(target: DataFrame, source: DataFrame, where: Column | None = None) -> DataFrame:
+    """Append a query's rows to a table (matched by column name)."""
+    rows = source if where is None else source.where(F.coalesce(where, F.lit(False)))
+    return target.unionByName(rows.select(*target.columns))
+
+
+def assign_ids(new: DataFrame, existing: DataFrame, order_by: Sequence[Column], id_col: str = "id") -> DataFrame:
+    """Auto-increment keys: rows with a NULL ``id_col`` get consecutive ids after the larger
+    of the current maximum in ``existing`` and the explicit ids in ``new``; explicit ids
+    are kept."""
+    from relworks.operators.ids import dense_ids
+    top = existing.select(id_col).unionByName(new.select(id_col)).agg(F.max(id_col)).scalar()
+    explicit = new.where(F.col(id_col).isNotNull())
+    numbered = dense_ids(new.where(F.col(id_col).isNull()).drop(id_col), order_by, id_col,
+                         start=F.coalesce(top, F.lit(0)))
+    return explicit.unionByName(numbered.select(*new.columns))
+
+
 def changed_any(old: Sequence[Column], new: Sequence[Column]) -> Column:
     """True when any new value differs from its old one (NULL-safe)."""
     cond = F.lit(False)

@@ -101,3 +101,63 @@ def split(df: DataFrame, outcome: str = "outcome", ok: str = "ok") -> tuple[Data
 def raise_on_reject(df: DataFrame, bad: Column, message: str, state: str = "45000") -> DataFrame:
     """Fail the job in the executors if any row is bad (SQLSTATE-style message)."""
     return df.where(F.when(bad, F.raise_error(F.lit(f"[{state}] {message}"))).otherwise(F.lit(True)))
+
+
+def check_not_null(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Required columns are present; rejects carry reason 'null_required'."""
+    return split(df.withColumn("outcome", first_failure([("null_required", any_null(cols))])))
+
+
+def check_unique(df: DataFrame, key: Column, order_col: str, existing: DataFrame | None = None,
+                 existing_key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Primary or unique key: the first row per key (lowest ``order_col``) wins; a key that
+    already exists in ``existing`` rejects every new row with it. NULL keys pass."""
+    flagged = with_repeat_flag(df, key, order_col, F.lit(True), "_dup")
+    rules = [("duplicate_key", F.col("_dup"))]
+    if existing is not None:
+        known = existing.select((existing_key if existing_key is not None else key).alias("_ek")).distinct()
+        flagged = (flagged.withColumn("_nk", key).join(known, F.col("_nk") == F.col("_ek"), "left")
+                          .withColumn("_exists", F.col("_ek").isNotNull()).drop("_nk", "_ek"))
+        rules.insert(0, ("existing_key", F.col("_exists")))
+    out = flagged.withColumn("outcome", first_failure(rules)).drop("_dup", "_exists")
+    return split(out)
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, cols: str | Sequence[str],
+                      ref: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Orphans are rejected with reason 'missing_parent'; a NULL key passes."""
+    flagged = with_reference_flag(child, cols, parent, ref, "_orphan")
+    return split(flagged.withColumn("outcome", first_failure([("missing_parent", F.col("_orphan"))])).drop("_orphan"))
+
+
+def check_restrict(parents: DataFrame, key: str, children: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Parent rows that cannot be deleted or re-keyed because a child still references them."""
+    refs = None
+    for child, col in children:
+        keys = child.select(F.col(col).alias(key)).where(F.col(key).isNotNull())
+        refs = keys if refs is None else refs.unionByName(keys)
+    return parents.join(refs, key, "left_semi")
+
+
+def check_domain(df: DataFrame, lengths: dict[str, int] | None = None,
+                 ranges: dict[str, tuple[int | None, int | None]] | None = None,
+                 json_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Maximum text lengths, numeric ranges (unsigned columns) and well-formed JSON."""
+    rules = []
+    if ranges:
+        cond = F.lit(False)
+        for c, (lo, hi) in ranges.items():
+            cond = cond | out_of_range(c, lo, hi)
+        rules.append(("out_of_range", cond))
+    if lengths:
+        rules.append(("too_long", too_long(lengths)))
+    for c in json_cols:
+        rules.append(("bad_json", bad_json(c)))
+    return split(df.withColumn("outcome", first_failure(rules)))
+
+
+def require_any(df: DataFrame, cols: Sequence[str], reason: str, mode: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Reject rows whose ``cols`` are all NULL; in ``raise`` mode fail the job instead."""
+    if mode == "raise":
+        df = raise_on_reject(df, all_null(cols), f"{' and '.join(cols)} are all NULL")
+    return split(df.withColumn("outcome", first_failure([(reason, all_null(cols))])))

@@ -89,6 +89,15 @@ def likes_received_by_young_users(spark: SparkSession, base: str, years: int = 1
     return received.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_of_likes_below_10"))
 
 
+def register_directory_views(spark: SparkSession, base: str) -> None:
+    """Register the user directory (``full_user_info``) and the per-gender profile count
+    (``gender_aggregate_info``) as named views for SQL users."""
+    from relworks.sources.sinks import register_view
+    users, profiles = read_tables(spark, base, "users", "user_data")
+    register_view("full_user_info", directory(users, profiles))
+    register_view("gender_aggregate_info", profiles.groupBy("gender").agg(F.count(F.lit(1)).alias("total")))
+
+
 def user_fullname(spark: SparkSession, base: str) -> DataFrame:
     """Display name per user: first name, nickname in double quotes, last name."""
     users = read_table(spark, base, "users")
