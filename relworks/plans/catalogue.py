@@ -208,6 +208,47 @@ def approx_viewcount_percentiles(spark: SparkSession, base: str, accuracy: int =
                                                   for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def channel_growth_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """New subscriptions and unsubscriptions per channel per ISO week (named by its Monday).
+
+    A subscription counts as new in the week of its created_at; an unsubscription counts
+    in the week of unsubbed_at when is_unsubbed is true (active rows may carry a stale
+    unsubbed_at, which is ignored). Both event kinds are one union and one aggregation.
+    """
+    subs = read_table(spark, base, "channel_subscriptions")
+    joined = subs.where(F.col("created_at").isNotNull()).select(
+        "channel_id", F.date_trunc("week", "created_at").cast("date").alias("week_start"),
+        F.lit(1).alias("subscribed"), F.lit(0).alias("unsubscribed"))
+    left = subs.where((F.col("is_unsubbed") == F.lit(True)) & F.col("unsubbed_at").isNotNull()).select(
+        "channel_id", F.date_trunc("week", "unsubbed_at").cast("date").alias("week_start"),
+        F.lit(0).alias("subscribed"), F.lit(1).alias("unsubscribed"))
+    return (joined.unionByName(left).groupBy("channel_id", "week_start")
+                  .agg(F.sum("subscribed").cast("bigint").alias("subscribed"),
+                       F.sum("unsubscribed").cast("bigint").alias("unsubscribed"))
+                  .withColumn("net", F.col("subscribed") - F.col("unsubscribed")))
+
+
+def category_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Per category: known videos, their views, likes, dislikes and comments.
+
+    Reactions and comments are summed per video first; the bridge then spreads each video's
+    totals to its categories (one row per video and category)."""
+    cats, rel, videos, likes, comments = read_tables(spark, base, "video_categories", "video_categories_relations",
+                                                     "videos", "video_likes", "video_comments")
+    per_video = (videos.select(F.col("id").alias("video_id"), "viewcount")
+                       .join(reactions_per_video(likes), "video_id", "left")
+                       .join(comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("comments")), "video_id", "left"))
+    per_cat = (rel.select("category_id", "video_id").distinct().join(per_video, "video_id")
+                  .groupBy("category_id").agg(F.count(F.lit(1)).alias("videos"), F.sum("viewcount").alias("views"),
+                                              F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"),
+                                              F.sum("comments").alias("comments")))
+    counts = ["videos", "views", "likes", "dislikes", "comments"]
+    return (cats.select(F.col("id").alias("category_id"), "category_name")
+                .join(per_cat, "category_id", "left")
+                .select("category_id", "category_name",
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
+
+
 CHANNEL_ENGAGEMENT_SQL = """
 SELECT c.id AS channel_id, c.channel_name,
   (SELECT count(*) FROM videos v WHERE v.channel_id = c.id) AS videos,
@@ -306,3 +347,28 @@ SELECT channel_id,
        round(exp(sum(ln(coalesce(likes_count, 1)::DOUBLE)) FILTER (WHERE coalesce(likes_count, 1) > 0))) AS product
 FROM videos GROUP BY channel_id
 """
+
+CHANNEL_GROWTH_WEEKLY_SQL = """
+WITH e AS (
+  SELECT channel_id, CAST(date_trunc('week', created_at) AS DATE) AS week_start, 1 AS s, 0 AS u
+  FROM channel_subscriptions WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT channel_id, CAST(date_trunc('week', unsubbed_at) AS DATE), 0, 1
+  FROM channel_subscriptions WHERE is_unsubbed AND unsubbed_at IS NOT NULL)
+SELECT channel_id, week_start, sum(s)::BIGINT AS subscribed, sum(u)::BIGINT AS unsubscribed,
+       (sum(s) - sum(u))::BIGINT AS net
+FROM e GROUP BY 1, 2
+"""
+
+CATEGORY_ENGAGEMENT_SQL = """
+WITH k AS (SELECT DISTINCT r.category_id, v.id, v.viewcount
+           FROM video_categories_relations r JOIN videos v ON v.id = r.video_id)
+SELECT c.id AS category_id, c.category_name, count(k.id) AS videos, coalesce(sum(k.viewcount), 0)::BIGINT AS views,
+  coalesce(sum((SELECT count(*) FROM video_likes l WHERE l.video_id = k.id AND l.is_dislike IS NOT TRUE)), 0)::BIGINT
+    AS likes,
+  coalesce(sum((SELECT count(*) FROM video_likes l WHERE l.video_id = k.id AND l.is_dislike IS TRUE)), 0)::BIGINT
+    AS dislikes,
+  coalesce(sum((SELECT count(*) FROM video_comments m WHERE m.video_id = k.id)), 0)::BIGINT AS comments
+FROM video_categories c LEFT JOIN k ON k.category_id = c.id
+GROUP BY c.id, c.category_name
+"""

@@ -34,6 +34,8 @@ CASES = [
     (catalogue.sort_zeros_last, catalogue.SORT_ZEROS_LAST_SQL),
     (catalogue.column_product, catalogue.COLUMN_PRODUCT_SQL),
     (catalogue.column_product_log, catalogue.COLUMN_PRODUCT_LOG_SQL),
+    (catalogue.channel_growth_weekly, catalogue.CHANNEL_GROWTH_WEEKLY_SQL),
+    (catalogue.category_engagement, catalogue.CATEGORY_ENGAGEMENT_SQL),
 ]
 
 
