@@ -8,6 +8,7 @@ columns and a ``reason``, to a quarantine beside it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,19 @@ def bridge_outcomes(rows: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataF
 
 
 def write_split(df: DataFrame, out_dir: str, table: str) -> tuple[str, str]:
-    """Write accepted rows (declared schema) and rejects (all columns plus reason)."""
-    valid, rejects = split(df)
-    accepted_at, rejects_at = f"{out_dir}/{table}", f"{out_dir}/{table}_rejects"
-    write_snapshot(valid, accepted_at, schemas.TABLES[table])
-    write_snapshot(rejects, rejects_at)
+    """Write accepted rows (declared schema) and rejects (all columns plus reason).
+
+    The tagged rows are persisted (memory, spilling to disk) so the rules and their joins
+    run once for both writes; a lost block is simply recomputed from the same snapshot.
+    """
+    tagged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejects = split(tagged)
+        accepted_at, rejects_at = f"{out_dir}/{table}", f"{out_dir}/{table}_rejects"
+        write_snapshot(valid, accepted_at, schemas.TABLES[table])
+        write_snapshot(rejects, rejects_at)
+    finally:
+        tagged.unpersist()
     return accepted_at, rejects_at
 
 
