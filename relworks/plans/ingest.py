@@ -17,7 +17,7 @@ from relworks.functions.text import text_key
 from relworks.operators.quality import (any_null, bad_json, first_failure, out_of_range, split, too_long,
                                         with_reference_flag, with_repeat_flag)
 from relworks.session import run_dir
-from relworks.sources.sinks import read_back, write_snapshot
+from relworks.sources.sinks import read_back, run_concurrently, write_snapshot
 from relworks.sources.tables import read_table
 
 LIMITS = schemas.LENGTH_LIMITS
@@ -168,9 +168,10 @@ def load_video_hosting_tables(spark: SparkSession, base: str, out_dir: str | Non
     and from what was written (Parquet row counts come from file footers).
     """
     out_dir = out_dir or run_dir(spark, "load_video_hosting_tables")
+    tagged = model_outcomes(spark, base)
+    written = run_concurrently([lambda n=name, df=df: write_split(df, out_dir, n) for name, df in tagged.items()])
     parts = []
-    for name, tagged in model_outcomes(spark, base).items():
-        accepted_at, rejects_at = write_split(tagged, out_dir, name)
+    for name, (accepted_at, rejects_at) in zip(tagged, written):
         for kind, df in (("read", read_table(spark, base, name)), ("accepted", read_back(spark, accepted_at)),
                          ("rejected", read_back(spark, rejects_at))):
             parts.append(df.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))

@@ -12,7 +12,7 @@ from relworks.functions.text import text_key
 from relworks.operators.changes import (Reference, assign_and_touch, backfill, cascade_delete, rekey, upsert,
                                         validate_mapping)
 from relworks.session import run_dir
-from relworks.sources.sinks import append_archive, read_back, read_if_exists, write_snapshot
+from relworks.sources.sinks import append_archive, read_back, read_if_exists, run_concurrently, write_snapshot
 from relworks.sources.tables import read_table, read_tables
 
 
@@ -115,17 +115,19 @@ def rekey_users(spark: SparkSession, base: str, mapping: DataFrame, out_dir: str
     checked = validate_mapping(mapping, users)
     write_snapshot(checked.where(F.col("outcome") != "ok"), f"{out_dir}/mapping_rejects")
     accepted = checked.where(F.col("outcome") == "ok").select("old_id", "new_id")
-    parts = []
+    rewritten = {}
     for name, cols in USER_ID_COLUMNS.items():
         df = read_table(spark, base, name)
         flags = []
         for c in cols:
             df, hit = rekey(df, c, accepted)
             flags.append((c, hit))
-        write_snapshot(df.select(*schemas.TABLES[name].fieldNames()), f"{out_dir}/{name}", schemas.TABLES[name])
-        for c, hit in flags:
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                   hit.alias("rewritten")))
+        rewritten[name] = (df, flags)
+    run_concurrently([lambda n=name, df=df: write_snapshot(df.select(*schemas.TABLES[n].fieldNames()),
+                                                           f"{out_dir}/{n}", schemas.TABLES[n])
+                      for name, (df, _) in rewritten.items()])
+    parts = [df.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), hit.alias("rewritten"))
+             for name, (df, flags) in rewritten.items() for c, hit in flags]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -6,11 +6,17 @@ so a retried job recomputes the same result from the same snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+T_ = TypeVar("T_")
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to their declared types."""
@@ -55,6 +61,16 @@ def read_if_exists(spark: SparkSession, location: str, schema: T.StructType | No
         raise
 
 
+def run_concurrently(tasks: list[Callable[[], T_]], max_workers: int = 8) -> list[T_]:
+    """Run independent Spark actions (such as writes of unrelated tables) from several
+    threads, so their jobs share the cluster instead of queueing one after another.
+    Results come back in task order; the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def register_view(name: str, df: DataFrame) -> DataFrame:
     """A named, replaceable, lazily evaluated query (a temp view)."""
     df.createOrReplaceTempView(name)
