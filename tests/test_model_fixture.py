@@ -1,4 +1,4 @@
-"""The small video-hosting model of the original coursework, rebuilt by its key pattern:
+"""A small video-hosting model built from a key pattern:
 with g(n) = (n - 1) % 10 + 1, user u owns channel u and follows channels u and g(u + 1);
 video n is in channel and category g(n) and has one reaction and one comment (id n) from
 user g(n), who also reacts to that comment. Names and texts are made up for the test."""

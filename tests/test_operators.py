@@ -1,5 +1,5 @@
-"""Operators and expressions on small rows built here, including the worked examples of the
-original coursework (dates, sorting, products, names, greetings)."""
+"""Operators and expressions on small rows built here: dates, sorting, products, display
+names, greetings and legacy date text."""
 
 import datetime as dt
 
