@@ -2,45 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from relworks.operators.relational import top_n_per_group
-from relworks.plans.feeds import active_subscriptions, channel_videos, newest_first
+from relworks.plans.feeds import active_subscriptions, channel_videos
 from relworks.session import run_dir
-from relworks.sources.sinks import read_if_exists
 from relworks.sources.tables import read_table
 from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
 
 FEED_COLUMNS = ["user_id", "rank", "video_id", "video_name", "channel_name", "created_at"]
+FEED_SCHEMA = ("user_id long, rank int, video_id long, video_name string, channel_name string, "
+               "created_at timestamp_ntz")
+STATE_SCHEMA = "video_ids array<bigint>, names array<string>, channels array<string>, created array<bigint>"
+
+
+def feed_merger(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """A state function keeping one user's ``limit`` newest candidates (created_at newest
+    first, NULL last, then video id) and emitting the user's whole current feed."""
+
+    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = []
+        if state.exists:
+            ids, names, channels, created = state.get
+            frames.append(pd.DataFrame({"video_id": list(ids), "video_name": list(names),
+                                        "channel_name": list(channels),
+                                        "created": pd.array(list(created), dtype="Int64")}))
+        for pdf in batches:
+            stamp = pdf["created_at"].astype("datetime64[ns]")
+            frames.append(pd.DataFrame({"video_id": pdf["video_id"].astype("int64"),
+                                        "video_name": pdf["video_name"], "channel_name": pdf["channel_name"],
+                                        "created": pd.array(stamp.astype("int64").where(stamp.notna()),
+                                                            dtype="Int64")}))
+        cand = pd.concat(frames, ignore_index=True).drop_duplicates("video_id", keep="last")
+        cand = (cand.assign(_missing=cand["created"].isna(), _neg=-cand["created"].fillna(0))
+                    .sort_values(["_missing", "_neg", "video_id"]).head(limit))
+        created = [None if pd.isna(c) else int(c) for c in cand["created"]]
+        state.update((cand["video_id"].tolist(), cand["video_name"].tolist(), cand["channel_name"].tolist(),
+                      created))
+        yield pd.DataFrame({"user_id": [key[0]] * len(cand), "rank": list(range(1, len(cand) + 1)),
+                            "video_id": cand["video_id"].astype("int64").tolist(),
+                            "video_name": cand["video_name"].tolist(),
+                            "channel_name": cand["channel_name"].tolist(),
+                            "created_at": pd.to_datetime(pd.Series(created, dtype="Int64"), unit="ns")})
+
+    return merge
 
 
 def subscription_feed_stream(spark: SparkSession, base: str, limit: int = 10, out_dir: str | None = None,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every user's ``limit``-video feed current as videos arrive.
 
-    Per micro-batch, each channel's new videos are cut to its newest ``limit`` before they
-    fan out to subscribers; the candidates are merged with the affected users' current
-    feeds and re-ranked, and the affected users' new feeds are written to the batch's own
-    folder. A user's current feed is the newest folder that holds it.
+    New videos of existing channels fan out to the channels' active subscribers (a
+    stream-static join); Spark's state store keeps each user's current feed, so a
+    micro-batch touches only users with new candidates. Each micro-batch publishes those
+    users' whole feed to its own folder; a user's feed is the newest folder that holds it.
     """
     out_dir = out_dir or run_dir(spark, "subscription_feed_stream")
     subs = active_subscriptions(read_table(spark, base, "channel_subscriptions"))
     channels = read_table(spark, base, "channels")
     feed_at = f"{out_dir}/feed"
-
-    def merge(new_videos: DataFrame, batch_id: int) -> None:
-        per_channel = top_n_per_group(channel_videos(channels, new_videos), ["channel_id"], newest_first(), limit,
-                                      rank="_crank").drop("_crank")
-        fresh = subs.join(per_channel, "channel_id").select(*[c for c in FEED_COLUMNS if c != "rank"])
-        previous = read_if_exists(spark, feed_at)
-        if previous is not None:
-            current = latest_per_key(previous.where(F.col("batch_id") < batch_id), ["user_id"])
-            fresh = fresh.unionByName(current.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
-                                             .select(*fresh.columns))
-        ranked = top_n_per_group(fresh, ["user_id"], newest_first(), limit)
-        write_batch(ranked.select(*FEED_COLUMNS), feed_at, batch_id)
-
     videos = stream_table(spark, base, "videos", max_files_per_trigger)
-    run_available(videos.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
+    candidates = channel_videos(channels, videos).join(subs, "channel_id").select(
+        "user_id", "video_id", "video_name", "channel_name", "created_at")
+    feeds = candidates.groupBy("user_id").applyInPandasWithState(
+        feed_merger(limit), FEED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    writer = feeds.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: write_batch(df, feed_at, batch_id))
+    run_available(writer, f"{out_dir}/_checkpoint")
     return latest_per_key(spark.read.parquet(feed_at), ["user_id"]).select(*FEED_COLUMNS)
