@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relworks.functions.dates import utc_instant, wall_clock
 from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, outcomes
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
@@ -31,34 +32,49 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/archive").select(*REQUEST_COLUMNS, "request_date")
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """Windows still held in the aggregation's state (not yet final), read through the
+    state data source: (w, video_id, requests)."""
+    for operator in range(4):
+        try:
+            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        except Exception:
+            continue
+        if "window" in state.schema["key"].dataType.fieldNames():
+            return state.select(F.col("key.window").alias("w"), F.col("key.video_id").alias("video_id"),
+                                F.col("value.count").alias("requests"))
+    return None
+
+
 def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int = 31,
-                                 out_dir: str | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                                 out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests per video per hour of request time, accepting rows up to ``late_days`` late.
 
     The watermark trails the latest request time by ``late_days``; rows older than it are
-    dropped and state for closed windows and replays is evicted. Every micro-batch publishes
-    the windows it changed (update mode) to its own folder; the current counts are the
-    newest version of each window. Returns those counts.
+    dropped and state for replays and windows behind it is evicted. In append mode each
+    window is written to the sink once, when the watermark passes it and it can no longer
+    change. Windows still open when the stream stops are read from the aggregation's state,
+    so the returned counts are complete: closed windows from the sink plus open ones.
     """
     out_dir = out_dir or run_dir(spark, "hourly_video_requests_stream")
-    # Watermarks need a zoned timestamp: read the zone-less request time as UTC, so event
-    # time and whole-hour windows follow the stored wall clock in any session time zone.
-    epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("requested_at"))
+    checkpoint = f"{out_dir}/_checkpoint"
     reqs = (stream_table(spark, base, "like_requests", max_files_per_trigger)
-            .withColumn("event_time", F.timestamp_seconds(epoch))
+            .withColumn("event_time", utc_instant("requested_at"))
             .withWatermark("event_time", f"{late_days} days")
             .dropDuplicates(["seq", "event_time"])
             .where(F.col("video_id").isNotNull()))
-    counts = (reqs.groupBy(F.window("event_time", "1 hour"),
-                           F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"), "video_id")
-                  .agg(F.count(F.lit(1)).alias("requests"))
-                  .select("window_start", "video_id", "requests"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{out_dir}/windows", batch_id))
-    run_available(writer, f"{out_dir}/_checkpoint")
-    current = latest_per_key(spark.read.parquet(f"{out_dir}/windows"), ["window_start", "video_id"])
-    return current.select("window_start", "video_id", "requests")
+    counts = (reqs.groupBy(F.window("event_time", "1 hour").alias("w"), "video_id")
+                  .agg(F.count(F.lit(1)).alias("requests")))
+    closed_at = f"{out_dir}/closed_windows"
+    writer = (counts.select(wall_clock("w.start").alias("window_start"), "video_id", "requests")
+                    .writeStream.format("parquet").option("path", closed_at).outputMode("append"))
+    run_available(writer, checkpoint)
+    closed = spark.read.schema("window_start timestamp_ntz, video_id long, requests long").parquet(closed_at)
+    still_open = open_windows(spark, checkpoint)
+    if still_open is not None:
+        closed = closed.unionByName(still_open.select(wall_clock("w.start").alias("window_start"), "video_id",
+                                                      "requests"))
+    return closed
 
 
 def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = None,
