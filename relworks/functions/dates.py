@@ -11,8 +11,7 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 # Legacy day.month.year text: day and month with or without a leading zero, four-digit year,
 # hour with or without a leading zero, two-digit minute.
-LEGACY_TIMESTAMP_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-LEGACY_TIMESTAMP_FORMAT = "d.M.yyyy H:mm"
+LEGACY_TIMESTAMP_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 
 def _col(c: str | Column) -> Column:
@@ -73,8 +72,11 @@ def month_name(d: str | Column) -> Column:
 
 
 def parse_legacy_timestamp(text: str | Column) -> Column:
-    """Parse ``d.M.yyyy H:mm`` text to TIMESTAMP_NTZ; anything else, or a date that does not
-    exist such as 31.2.2021, gives NULL."""
+    """Parse ``d.M.yyyy H:mm`` text to TIMESTAMP_NTZ; anything else, or a date or time that
+    does not exist such as 31.2.2021 or 24:00, gives NULL. Parts are assembled directly,
+    so the result does not depend on the session time zone."""
     t = _col(text)
-    parsed = F.try_to_timestamp(t, F.lit(LEGACY_TIMESTAMP_FORMAT)).cast("timestamp_ntz")
-    return F.when(t.rlike(LEGACY_TIMESTAMP_PATTERN), parsed)
+    part = [F.regexp_extract(t, LEGACY_TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 6)]
+    day, month, year, hour, minute = part
+    built = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(t.rlike(LEGACY_TIMESTAMP_PATTERN), built)
