@@ -23,9 +23,11 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
     """
     out_dir = out_dir or run_dir(spark, "archive_like_requests")
     reqs = stream_table(spark, base, "like_requests", max_files_per_trigger).dropDuplicates(["seq"])
-    # One task per request date and micro-batch writes that date's file, instead of every
-    # task writing a small file into every date folder.
-    rows = reqs.withColumn("request_date", F.to_date("requested_at")).repartition("request_date")
+    # Rows of one date go to a few tasks (a date split four ways by seq), so each date folder
+    # gets a few files per micro-batch instead of one from every task, and a very busy day
+    # is still written in parallel.
+    rows = (reqs.withColumn("request_date", F.to_date("requested_at"))
+                .repartition("request_date", F.pmod(F.xxhash64("seq"), F.lit(4))))
     writer = (rows.writeStream.format("parquet").option("path", f"{out_dir}/archive")
                   .option("compression", "zstd").partitionBy("request_date").outputMode("append"))
     run_available(writer, f"{out_dir}/_checkpoint")
