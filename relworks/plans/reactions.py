@@ -45,37 +45,29 @@ def outcomes(requests: DataFrame, likes: DataFrame, users: DataFrame, videos: Da
              keep: Sequence[str] = ()) -> DataFrame:
     """One outcome per distinct request: (seq, user_id, video_id, is_dislike, outcome, *keep).
 
-    Requests with both keys are shuffled once, by (user_id, video_id); replay removal (a
-    replay repeats its pair and seq) and the first seq of every pair are then computed in
-    place without another exchange. User, video and stored-pair existence are checked once
-    per distinct pair, not per request, and the pair facts join back to the requests on
-    the partitioning they already have. Requests with a NULL key skip all of that.
+    Every step tolerates a hot key. Replays collapse in map-side partial aggregation on seq
+    before any row is shuffled, however many copies one request has; the first seq of each
+    (user, video) pair is a partial-aggregated minimum, not a window; user, video and
+    stored-pair existence are checked once per distinct pair; and the pair facts join back
+    to the requests on the pair, a join that adaptive execution splits when one pair or one
+    hot video's pairs dominate.
     """
     cols = ["seq", "user_id", "video_id", "is_dislike", *keep]
-    keyed = F.col("user_id").isNotNull() & F.col("video_id").isNotNull()
-    nulls = (distinct_requests(requests.where(~keyed).select(*cols))
-             .withColumn("outcome", F.lit("null_key")))
-    pair = Window.partitionBy("user_id", "video_id")
-    by_pair = (requests.where(keyed).select(*cols)
-                       .repartition("user_id", "video_id")
-                       .groupBy("user_id", "video_id", "seq")
-                       .agg(*[F.first(c).alias(c) for c in cols[3:]])
-                       .withColumn("first_seq", F.min("seq").over(pair)))
-    firsts = by_pair.where(F.col("seq") == F.col("first_seq")).select("user_id", "video_id")
+    reqs = distinct_requests(requests.select(*cols))
+    pairs = first_per_pair(reqs)
     user_ids = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_known"))
     video_ids = videos.select(F.col("id").alias("video_id"), F.lit(True).alias("video_known"))
     stored = likes.select("user_id", "video_id", F.lit(True).alias("stored")).dropDuplicates(["user_id", "video_id"])
-    facts = (firsts.join(user_ids, "user_id", "left")
-                   .join(video_ids, "video_id", "left")
-                   .join(stored, ["user_id", "video_id"], "left"))
-    judged = by_pair.join(facts, ["user_id", "video_id"], "left")
-    outcome = (F.when(F.col("user_known").isNull(), "unknown_user")
+    facts = (pairs.join(user_ids, "user_id", "left")
+                  .join(video_ids, "video_id", "left")
+                  .join(stored, ["user_id", "video_id"], "left"))
+    judged = reqs.join(facts, ["user_id", "video_id"], "left")
+    outcome = (F.when(F.col("user_id").isNull() | F.col("video_id").isNull(), "null_key")
+                .when(F.col("user_known").isNull(), "unknown_user")
                 .when(F.col("video_known").isNull(), "unknown_video")
                 .when(F.col("stored").isNotNull() | (F.col("seq") != F.col("first_seq")), "duplicate")
                 .otherwise("ok"))
-    return (judged.select(*cols, outcome.alias("outcome"))
-                  .unionByName(nulls)
-                  .select("seq", "user_id", "video_id", "is_dislike", "outcome", *keep))
+    return judged.select("seq", "user_id", "video_id", "is_dislike", outcome.alias("outcome"), *keep)
 
 
 def accepted_per_video(outcome_rows: DataFrame) -> DataFrame:
