@@ -214,6 +214,17 @@ def client_request_mix(spark: SparkSession, base: str) -> DataFrame:
     return per_client.withColumn("share", (F.col("requests") / total).cast("double"))
 
 
+def client_acceptance(spark: SparkSession, base: str) -> DataFrame:
+    """Per normalised client application: distinct requests, how many the batch accepts,
+    and the acceptance rate, to spot clients that send replays, unknown ids or repeats."""
+    requests, likes, users, videos = _batch_inputs(spark, base)
+    judged = outcomes(requests, likes, users, videos, keep=["client"])
+    return (judged.groupBy(text_key("client").alias("client"))
+                  .agg(F.count(F.lit(1)).alias("requests"),
+                       F.count(F.when(F.col("outcome") == "ok", 1)).alias("accepted"))
+                  .withColumn("acceptance", (F.col("accepted") / F.col("requests")).cast("double")))
+
+
 _OUTCOMES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM like_requests),
 p AS (SELECT user_id, video_id, min(seq) AS first_seq FROM r
@@ -283,3 +294,10 @@ SELECT lower(trim(client, ' \t\n\r')) AS client, count(*) AS requests,
        count(*)::DOUBLE / (SELECT count(*) FROM r) AS share
 FROM r GROUP BY 1
 """
+
+CLIENT_ACCEPTANCE_SQL = _OUTCOMES_SQL + """
+SELECT lower(trim(client, ' \t\n\r')) AS client, count(*) AS requests,
+       count(*) FILTER (WHERE outcome = 'ok') AS accepted,
+       (count(*) FILTER (WHERE outcome = 'ok'))::DOUBLE / count(*) AS acceptance
+FROM o GROUP BY 1
+"""

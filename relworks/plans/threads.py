@@ -36,6 +36,19 @@ def comment_thread_sizes(spark: SparkSession, base: str) -> DataFrame:
     return tops.join(per_root, "root_id").select("root_id", "video_id", "comments", "max_depth", "deleted")
 
 
+def video_discussions(spark: SparkSession, base: str) -> DataFrame:
+    """Per video with comments: comments, threads (top comments), replies and the depth of
+    its deepest reply chain, counting only chains that reach a top comment."""
+    comments = read_table(spark, base, "video_comments")
+    roots = thread_roots(comments)
+    tagged = comments.select(F.col("id").alias("comment_id"), "video_id").join(roots, "comment_id")
+    return tagged.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count(F.when(F.col("depth") == 0, 1)).alias("threads"),
+        F.count(F.when(F.col("depth") > 0, 1)).alias("replies"),
+        F.coalesce(F.max(F.when(F.col("root_id").isNotNull(), F.col("depth"))), F.lit(0)).alias("max_depth"))
+
+
 DANGLING_COMMENT_PARENTS_SQL = """
 SELECT id AS comment_id, parent_comment FROM video_comments
 WHERE parent_comment IS NOT NULL AND parent_comment <> 0

@@ -16,6 +16,7 @@ CASES = [
     (reactions.late_like_requests, reactions.LATE_LIKE_REQUESTS_SQL),
     (reactions.top_requested_videos, reactions.TOP_REQUESTED_VIDEOS_SQL),
     (reactions.client_request_mix, reactions.CLIENT_REQUEST_MIX_SQL),
+    (reactions.client_acceptance, reactions.CLIENT_ACCEPTANCE_SQL),
 ]
 
 

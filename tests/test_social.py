@@ -109,3 +109,18 @@ def test_thread_roots_brute_force(spark, folder):
             n, d = per_root.get(root, (0, 0))
             per_root[root] = (n + 1, max(d, depth))
     assert {r.root_id: (r.comments, r.max_depth) for r in sizes} == per_root
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_video_discussions_brute_force(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = duck(base).execute("SELECT id, parent_comment, video_id FROM video_comments").fetchall()
+    roots = brute_roots([(i, p) for i, p, _ in rows])
+    want = {}
+    for i, _, v in rows:
+        root, depth = roots[i]
+        c, t, r, d = want.get(v, (0, 0, 0, 0))
+        want[v] = (c + 1, t + (depth == 0), r + (depth > 0), max(d, depth if root is not None else 0))
+    got = {r.video_id: (r.comments, r.threads, r.replies, r.max_depth)
+           for r in threads.video_discussions(spark, base).collect()}
+    assert got == want
