@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relworks.functions.dates import parse_legacy_timestamp
@@ -94,27 +94,37 @@ def friend_components(spark: SparkSession, base: str) -> DataFrame:
                 .select(F.col("node").alias("user_id"), F.col("component").alias("component_id"), "component_size"))
 
 
-def unique_lookup(table: DataFrame, key: str, value: str, what: str) -> DataFrame:
-    """(key, value) with one row per key; using the value of a duplicated key fails the job
-    in the executors instead of repeating the rows that look it up."""
-    counted = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias("_v"))
-    return counted.select(
-        F.col(key),
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit(f"{what} matches more than one row: "),
-                                                        F.col(key).cast("string"))))
-         .otherwise(F.col("_v")).alias(value))
+def counted_lookup(table: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value, matches): one row per key with how many rows of ``table`` carry it."""
+    return table.groupBy(key).agg(F.first(value).alias(value), F.count(F.lit(1)).alias("matches"))
+
+
+def single_match(value: str, matches: str, what: str, key: str) -> Column:
+    """``value``, failing the job in the executors when the looked-up key matched more than
+    one row (evaluated after the join, so only keys that are actually looked up count)."""
+    return (F.when(F.col(matches) > 1,
+                   F.raise_error(F.concat(F.lit(f"{what} matches more than one row: "), F.col(key).cast("string"))))
+             .otherwise(F.col(value)))
 
 
 def messages_with_party_names(spark: SparkSession, base: str) -> DataFrame:
-    """Sender and recipient usernames of every message, one users lookup in two roles."""
+    """Sender and recipient usernames of every message, one users lookup in two roles.
+
+    The lookup is aggregated per id, so a message can never be repeated by a repeated id;
+    a message whose sender or recipient id is held by several users fails the job instead.
+    """
     messages, users = read_tables(spark, base, "messages", "users")
-    names = unique_lookup(users, "id", "username", "users.id")
-    sender = names.select(F.col("id").alias("from_user_id"), F.col("username").alias("from_username"))
-    recipient = names.select(F.col("id").alias("to_user_id"), F.col("username").alias("to_username"))
-    return (messages.select(F.col("id").alias("message_id"), "from_user_id", "to_user_id")
-                    .join(sender, "from_user_id", "left")
-                    .join(recipient, "to_user_id", "left")
-                    .select("message_id", "from_username", "to_username"))
+    names = counted_lookup(users, "id", "username")
+    sender = names.select(F.col("id").alias("from_user_id"), F.col("username").alias("from_name"),
+                          F.col("matches").alias("from_matches"))
+    recipient = names.select(F.col("id").alias("to_user_id"), F.col("username").alias("to_name"),
+                             F.col("matches").alias("to_matches"))
+    joined = (messages.select(F.col("id").alias("message_id"), "from_user_id", "to_user_id")
+                      .join(sender, "from_user_id", "left")
+                      .join(recipient, "to_user_id", "left"))
+    return joined.select("message_id",
+                         single_match("from_name", "from_matches", "users.id", "from_user_id").alias("from_username"),
+                         single_match("to_name", "to_matches", "users.id", "to_user_id").alias("to_username"))
 
 
 def greeting_by_message_hour(spark: SparkSession, base: str) -> DataFrame:

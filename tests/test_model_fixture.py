@@ -133,3 +133,30 @@ def test_generic_rules(spark):
     ok, bad = check_domain(products, lengths={"description": 20}, ranges={"catalog_id": (0, 5)})
     assert sorted((r.id, r.reason) for r in bad.collect()) == [(3, "out_of_range"), (5, "too_long")]
     assert sorted(r.id for r in check_restrict(catalogs, "id", [(products, "catalog_id")]).collect()) == [1, 2]
+
+
+def test_lookup_in_two_roles_fails_only_on_a_repeated_key_in_use(spark, scratch):
+    from relworks.plans.social import messages_with_party_names
+    users = spark.createDataFrame([(1, "ann"), (2, "bob"), (2, "bob2")], "id long, username string")
+    users.write.parquet(f"{scratch}/users.parquet")
+    spark.createDataFrame([(10, 1, 3, "hi", None)],
+                          "id long, from_user_id long, to_user_id long, body string, created_at timestamp_ntz"
+                          ).write.parquet(f"{scratch}/one/messages.parquet")
+    spark.createDataFrame([(10, 1, 2, "hi", None)],
+                          "id long, from_user_id long, to_user_id long, body string, created_at timestamp_ntz"
+                          ).write.parquet(f"{scratch}/two/messages.parquet")
+    import os
+    for sub in ("one", "two"):
+        os.symlink(f"{scratch}/users.parquet", f"{scratch}/{sub}/users.parquet")
+    got = messages_with_party_names(spark, f"{scratch}/one").collect()
+    assert [(r.message_id, r.from_username, r.to_username) for r in got] == [(10, "ann", None)]
+    with pytest.raises(Exception, match="more than one row"):
+        messages_with_party_names(spark, f"{scratch}/two").collect()
+
+
+def test_unique_against_existing_keys(spark):
+    existing = spark.createDataFrame([(1, "a@x.org")], "id long, email string")
+    new = spark.createDataFrame([(5, "A@x.org"), (6, "b@x.org"), (7, "b@x.org"), (8, None)], "id long, email string")
+    ok, bad = check_unique(new, F.lower("email"), "id", existing=existing, existing_key=F.lower("email"))
+    assert sorted((r.id, r.reason) for r in bad.collect()) == [(5, "existing_key"), (7, "duplicate_key")]
+    assert sorted(r.id for r in ok.collect()) == [6, 8]
