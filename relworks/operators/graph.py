@@ -32,7 +32,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _undirected(out)
+    # Duplicates are left for the small-star step, whose output is de-duplicated anyway.
+    return (out.where(F.col("a") != F.col("b"))
+               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -79,9 +79,10 @@ def cascade_delete_users(spark: SparkSession, base: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "cascade_delete_users")
     tables = {name: read_table(spark, base, name) for name in schemas.VIDEO_MODEL}
     survivors = cascade_delete(tables, MODEL_REFERENCES, "users", F.col("is_deleted") == F.lit(True))
+    run_concurrently([lambda n=name, df=df: write_snapshot(df, f"{out_dir}/{n}", schemas.TABLES[n])
+                      for name, df in survivors.items()])
     parts = []
-    for name, df in survivors.items():
-        write_snapshot(df, f"{out_dir}/{name}", schemas.TABLES[name])
+    for name in survivors:
         for kind, d in (("before", tables[name]), ("left", read_back(spark, f"{out_dir}/{name}"))):
             parts.append(d.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
     union = parts[0]
