@@ -71,6 +71,18 @@ def assign_and_touch(df: DataFrame, assignments: dict[str, Column], as_of: Colum
     return out.withColumnRenamed("_changed", flag) if flag else out.drop("_changed")
 
 
+def touch_updated_at(before: DataFrame, after: DataFrame, key: str, as_of: Column,
+                     stamp: str = "updated_at") -> DataFrame:
+    """Stamp ``stamp`` = ``as_of`` on rows of ``after`` whose values differ from the same key
+    in ``before`` (NULL-safe, all columns but the key and the stamp); new keys are stamped,
+    unchanged rows keep their stamp, as an ON UPDATE CURRENT_TIMESTAMP column would."""
+    values = [c for c in after.columns if c not in (key, stamp)]
+    old = before.select(key, F.struct(*[F.col(c) for c in values]).alias("_old"), F.lit(True).alias("_seen"))
+    j = after.join(old, key, "left")
+    changed = F.col("_seen").isNull() | ~F.col("_old").eqNullSafe(F.struct(*[F.col(c) for c in values]))
+    return j.withColumn(stamp, F.when(changed, as_of).otherwise(F.col(stamp))).select(*after.columns)
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str, as_of: Column,
            created: str = "created_at", updated: str = "updated_at") -> DataFrame:
     """Merge ``batch`` into ``target`` by ``key`` and tag each row with ``action``.

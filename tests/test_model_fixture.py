@@ -160,3 +160,15 @@ def test_unique_against_existing_keys(spark):
     ok, bad = check_unique(new, F.lower("email"), "id", existing=existing, existing_key=F.lower("email"))
     assert sorted((r.id, r.reason) for r in bad.collect()) == [(5, "existing_key"), (7, "duplicate_key")]
     assert sorted(r.id for r in ok.collect()) == [6, 8]
+
+
+def test_touch_only_changed_rows(spark):
+    from relworks.operators.changes import touch_updated_at
+    t0 = dt.datetime(2020, 1, 1)
+    before = spark.createDataFrame([(1, "a", None, t0), (2, "b", None, t0), (3, None, 5, None)],
+                                   "id long, name string, n long, updated_at timestamp_ntz")
+    after = spark.createDataFrame([(1, "a", None, t0), (2, "B", None, t0), (3, None, 5, None), (4, "d", 1, None)],
+                                  "id long, name string, n long, updated_at timestamp_ntz")
+    as_of = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    got = {r.id: r.updated_at for r in touch_updated_at(before, after, "id", as_of).collect()}
+    assert got == {1: t0, 2: dt.datetime(2025, 1, 1), 3: None, 4: dt.datetime(2025, 1, 1)}
