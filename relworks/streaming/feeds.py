@@ -2,106 +2,68 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from relworks.operators.relational import top_n_per_group
 from relworks.plans.feeds import active_subscriptions, channel_videos, newest_first
 from relworks.session import run_dir
+from relworks.sources.sinks import read_if_exists
 from relworks.sources.tables import read_table
 from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
 
-# The state functions below run in Python workers. Ship this module's code with them, so
-# workers need not have the package installed (as when a job is submitted from a checkout).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_COLUMNS = ["user_id", "rank", "video_id", "video_name", "channel_name", "created_at"]
-FEED_SCHEMA = ("user_id long, rank int, video_id long, video_name string, channel_name string, "
-               "created_at timestamp_ntz")
-STATE_SCHEMA = "video_ids array<bigint>, names array<string>, channels array<string>, created array<bigint>"
-
-
-def _ns(stamps: pd.Series) -> list:
-    """Zone-less timestamps as integer nanoseconds, None for NULL."""
-    values = stamps.astype("datetime64[ns]")
-    ints = values.astype("int64").tolist()
-    return [None if missing else v for v, missing in zip(ints, values.isna().tolist())]
-
-
-def _order(created: int | None, video_id: int) -> tuple:
-    """Newest first, NULL time last, then lowest video id."""
-    return (created is None, -(created or 0), video_id)
-
-
-def feed_merger(limit: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """A state function keeping one user's ``limit`` newest candidates (created_at newest
-    first, NULL last, then video id) and emitting the user's whole current feed."""
-
-    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        feed: dict[int, tuple] = {}
-        if state.exists:
-            for vid, name, channel, created in zip(*state.get):
-                feed[vid] = (created, name, channel)
-        for pdf in batches:
-            for vid, name, channel, created in zip(pdf["video_id"].tolist(), pdf["video_name"].tolist(),
-                                                   pdf["channel_name"].tolist(), _ns(pdf["created_at"])):
-                feed[vid] = (created, name, channel)
-        best = sorted(feed.items(), key=lambda kv: _order(kv[1][0], kv[0]))[:limit]
-        ids = [vid for vid, _ in best]
-        created = [v[0] for _, v in best]
-        names = [v[1] for _, v in best]
-        channels = [v[2] for _, v in best]
-        state.update((ids, names, channels, created))
-        yield pd.DataFrame({"user_id": [key[0]] * len(ids), "rank": list(range(1, len(ids) + 1)),
-                            "video_id": ids, "video_name": names, "channel_name": channels,
-                            "created_at": pd.to_datetime(pd.Series(created, dtype="Int64"), unit="ns")})
-
-    return merge
-
-
 HEAD_COLUMNS = ["channel_id", "video_id", "video_name", "channel_name", "created_at"]
 HEAD_SCHEMA = "channel_id long, video_id long, video_name string, channel_name string, created_at timestamp_ntz"
 
 
+def _previous(spark: SparkSession, location: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The version written by the latest micro-batch before ``batch_id``."""
+    if batch_id == 0:
+        return None
+    last = read_if_exists(spark, f"{location}/batch_id={batch_id - 1}")
+    if last is not None:
+        return spark.read.schema(schema).parquet(f"{location}/batch_id={batch_id - 1}")
+    versions = read_if_exists(spark, location)
+    if versions is None:
+        return None
+    newest = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    return None if newest is None else spark.read.schema(schema).parquet(f"{location}/batch_id={newest}")
+
+
 def subscription_feed_stream(spark: SparkSession, base: str, limit: int = 10, out_dir: str | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every user's ``limit``-video feed current as videos arrive.
 
-    Two chained streaming queries. The first cuts each micro-batch's new videos to the
-    ``limit`` newest per existing channel (plain DataFrame operations in ``foreachBatch``):
-    every follower of a channel sees those, and they are newer than the channel's other new
-    videos, so nothing cut can reach any feed. The fan-out to subscribers is therefore at
-    most ``limit`` videos per channel per micro-batch, however many a large channel uploads.
-    The second query reads those heads as a stream, joins them to active subscriptions and
-    keeps each user's current feed in Spark's state store, publishing the touched users'
-    whole feed to the micro-batch's own folder. A user's feed is the newest folder that
-    holds it. Each query has its own checkpoint, so either can stop and resume; a head
-    written twice by a retried batch is harmless, since the feed merge keeps each video once.
+    A user's feed is the ``limit`` newest videos among the heads (``limit`` newest videos)
+    of the channels they follow, so the only state kept is every channel's head: a table of
+    at most ``limit`` rows per channel, rewritten by each micro-batch from the previous
+    version and the new videos. Only channels whose head changed fan out: their active
+    subscribers' feeds are rebuilt from the current heads of all channels they follow and
+    published to the micro-batch's own folder. Everything runs as DataFrame operations in
+    ``foreachBatch``; a retried micro-batch rewrites its own folders from the same previous
+    version, so it neither loses nor repeats anything. A user's feed is the newest folder
+    that holds it.
     """
     out_dir = out_dir or run_dir(spark, "subscription_feed_stream")
     subs = active_subscriptions(read_table(spark, base, "channel_subscriptions"))
     channels = read_table(spark, base, "channels")
     heads_at, feed_at = f"{out_dir}/channel_heads", f"{out_dir}/feed"
 
-    def cut(new_videos: DataFrame, batch_id: int) -> None:
-        heads = top_n_per_group(channel_videos(channels, new_videos), ["channel_id"], newest_first(), limit,
-                                rank="_rank")
-        write_batch(heads.select(*HEAD_COLUMNS), heads_at, batch_id)
+    def advance(new_videos: DataFrame, batch_id: int) -> None:
+        fresh = channel_videos(channels, new_videos).select(*HEAD_COLUMNS)
+        previous = _previous(spark, heads_at, batch_id, HEAD_SCHEMA)
+        pool = fresh if previous is None else previous.unionByName(fresh)
+        heads = (top_n_per_group(pool.dropDuplicates(["video_id"]), ["channel_id"], newest_first(), limit,
+                                 rank="_rank").select(*HEAD_COLUMNS))
+        write_batch(heads, heads_at, batch_id)
+        current = spark.read.schema(HEAD_SCHEMA).parquet(f"{heads_at}/batch_id={batch_id}")
+        entered = current.join(fresh.select("video_id"), "video_id", "left_semi").select("channel_id").distinct()
+        users = subs.join(entered, "channel_id", "left_semi").select("user_id").distinct()
+        candidates = subs.join(users, "user_id", "left_semi").join(current, "channel_id")
+        feeds = top_n_per_group(candidates, ["user_id"], newest_first(), limit)
+        write_batch(feeds.select(*FEED_COLUMNS), feed_at, batch_id)
 
     videos = stream_table(spark, base, "videos", max_files_per_trigger)
-    run_available(videos.writeStream.foreachBatch(cut), f"{out_dir}/_checkpoint_heads")
-
-    entering = spark.readStream.schema(HEAD_SCHEMA).option("recursiveFileLookup", "true").parquet(heads_at)
-    candidates = entering.join(subs, "channel_id").select("user_id", "video_id", "video_name", "channel_name",
-                                                          "created_at")
-    feeds = candidates.groupBy("user_id").applyInPandasWithState(
-        feed_merger(limit), FEED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = feeds.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, feed_at, batch_id))
-    run_available(writer, f"{out_dir}/_checkpoint")
+    run_available(videos.writeStream.foreachBatch(advance), f"{out_dir}/_checkpoint")
     return latest_per_key(spark.read.parquet(feed_at), ["user_id"]).select(*FEED_COLUMNS)
