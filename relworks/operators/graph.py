@@ -56,7 +56,8 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node id reachable from the node.
 
-    ``edges`` has columns ``a`` and ``b``; ``nodes`` (column ``node``) adds isolated nodes.
+    ``edges`` has columns ``a`` and ``b`` (a self loop makes its node a component of its
+    own); ``nodes`` (column ``node``) adds isolated nodes.
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) turn every component into a star around its minimum in
     a logarithmic number of rounds, unlike plain label propagation whose rounds grow with
@@ -75,7 +76,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         raise RuntimeError("connected components did not converge")
     star = _both_ways(current).groupBy(F.col("u").alias("node")).agg(
         F.least(F.min("v"), F.col("u")).alias("component"))
-    all_nodes = _both_ways(_undirected(edges)).select(F.col("u").alias("node"))
+    all_nodes = _both_ways(edges.select("a", "b")).select(F.col("u").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     all_nodes = all_nodes.distinct()
