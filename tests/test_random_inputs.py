@@ -69,3 +69,35 @@ def test_components(spark, pairs):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {x: find(x) for x in parent}
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.just(0), st.integers(1, 80)), min_size=1, max_size=50))
+def test_walk_to_root(spark, parents):
+    # comment i + 1 points to an earlier comment, to nothing (None or 0) or to a missing id
+    rows = []
+    for i, p in enumerate(parents):
+        cid = i + 1
+        if p is not None and 0 < p < cid:
+            rows.append((cid, p))
+        elif p is None or p == 0:
+            rows.append((cid, None))
+        else:
+            rows.append((cid, p + 1000))
+    from relworks.operators.graph import walk_to_root
+    got = {r.id: (r.root, r.depth) for r in walk_to_root(spark.createDataFrame(rows, "id long, parent long")).collect()}
+    parent = dict(rows)
+    want = {}
+    for cid, _ in rows:
+        cur, steps = cid, 0
+        while True:
+            p = parent[cur]
+            if p is None:
+                want[cid] = (cur, steps)
+                break
+            steps += 1
+            if p not in parent:
+                want[cid] = (None, steps)
+                break
+            cur = p
+    assert got == want
