@@ -24,11 +24,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, location: str, schema: T.StructType | None = None,
-                   partition_by: list[str] | None = None) -> str:
-    """Create or replace a Parquet table at ``location`` (zstd-compressed)."""
+                   partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Create a Parquet table at ``location`` (zstd-compressed).
+
+    Snapshots go to new locations, so by default an existing location is an error rather
+    than something to replace; pass ``mode="overwrite"`` to replace deliberately.
+    """
     if schema is not None:
         df = conform(df, schema)
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
