@@ -80,13 +80,15 @@ def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int
 
 
 def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = None,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Count distinct known (user, video) pairs per video as requests stream in.
 
     Known users and videos come from stream-static semi-joins; streaming deduplication on
     the pair keeps one state entry per pair for all time, so a pair never counts twice,
     whatever its reaction and however late it repeats. Each micro-batch publishes the
     changed counts to its own folder; the current count is the newest per video.
+    ``dedupe_within`` (for example "30 days") bounds that state instead, at the price of
+    counting a pair again when it repeats after that horizon.
     """
     out_dir = out_dir or run_dir(spark, "like_counter_stream")
     users, videos = read_table(spark, base, "users"), read_table(spark, base, "videos")
@@ -94,8 +96,15 @@ def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = No
             .where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull())
             .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
             .join(videos.select(F.col("id").alias("video_id")), "video_id", "left_semi")
-            .select("user_id", "video_id")
-            .dropDuplicates(["user_id", "video_id"]))
+            .select("user_id", "video_id", "requested_at"))
+    if dedupe_within:
+        # Opt-in bounded state: a pair is remembered only while its request time is within
+        # ``dedupe_within`` of the latest request time, so a much later repeat counts again.
+        reqs = (reqs.withColumn("event_time", utc_instant("requested_at"))
+                    .withWatermark("event_time", dedupe_within)
+                    .dropDuplicatesWithinWatermark(["user_id", "video_id"]))
+    else:
+        reqs = reqs.dropDuplicates(["user_id", "video_id"])
     counts = reqs.groupBy("video_id").agg(F.count(F.lit(1)).alias("reactions"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, f"{out_dir}/counts", batch_id))

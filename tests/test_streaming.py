@@ -68,3 +68,10 @@ def test_audit_stream_matches_batch_rows(spark, sf01, scratch):
     assert got.where("added_at IS NULL").count() == 0
     want = sql_rows(sf01, "SELECT tablename, row_id, name_field FROM (" + audit.AUDIT_LOG_BATCH_SQL + ")")
     assert spark_rows(got.select("tablename", "row_id", "name_field")) == want
+
+
+def test_counter_with_bounded_state_equals_exact_within_horizon(spark, sf01, scratch):
+    exact = request_streams.like_counter_stream(spark, sf01, out_dir=os.path.join(scratch, "a"))
+    bounded = request_streams.like_counter_stream(spark, sf01, out_dir=os.path.join(scratch, "b"),
+                                                  dedupe_within="400 days")
+    assert spark_rows(bounded) == spark_rows(exact)
