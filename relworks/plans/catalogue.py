@@ -249,6 +249,24 @@ def category_engagement(spark: SparkSession, base: str) -> DataFrame:
                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
+def channel_watch_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel of videos: videos, total length in seconds, views, and the view-weighted
+    mean length (a proxy for watch time per view), to size hosting and delivery costs.
+
+    Products of views and lengths are summed as 38-digit decimals, so heavy-tailed view
+    counts cannot overflow; the weighted mean is NULL when the channel has no views."""
+    videos = read_table(spark, base, "videos")
+    weighted = F.sum(F.col("viewcount").cast("decimal(38,0)") * F.col("video_length").cast("decimal(38,0)"))
+    agg = videos.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("video_length").cast("bigint").alias("total_length"),
+        F.sum("viewcount").cast("bigint").alias("views"),
+        weighted.alias("_weighted"))
+    return agg.select("channel_id", "videos", "total_length", "views",
+                      F.when(F.col("views") > 0, F.col("_weighted").cast("double") / F.col("views").cast("double"))
+                       .alias("weighted_length"))
+
+
 CHANNEL_ENGAGEMENT_SQL = """
 SELECT c.id AS channel_id, c.channel_name,
   (SELECT count(*) FROM videos v WHERE v.channel_id = c.id) AS videos,
@@ -372,3 +390,11 @@ SELECT c.id AS category_id, c.category_name, count(k.id) AS videos, coalesce(sum
 FROM video_categories c LEFT JOIN k ON k.category_id = c.id
 GROUP BY c.id, c.category_name
 """
+
+CHANNEL_WATCH_TIME_SQL = """
+SELECT channel_id, count(*) AS videos, sum(video_length)::BIGINT AS total_length, sum(viewcount)::BIGINT AS views,
+       CASE WHEN sum(viewcount) > 0
+            THEN (sum(viewcount::HUGEINT * video_length::HUGEINT)::DOUBLE / sum(viewcount)::DOUBLE) END
+         AS weighted_length
+FROM videos GROUP BY channel_id
+"""

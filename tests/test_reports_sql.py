@@ -36,6 +36,7 @@ CASES = [
     (catalogue.column_product_log, catalogue.COLUMN_PRODUCT_LOG_SQL),
     (catalogue.channel_growth_weekly, catalogue.CHANNEL_GROWTH_WEEKLY_SQL),
     (catalogue.category_engagement, catalogue.CATEGORY_ENGAGEMENT_SQL),
+    (catalogue.channel_watch_time, catalogue.CHANNEL_WATCH_TIME_SQL),
 ]
 
 
