@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relworks.functions.dates import utc_instant, wall_clock
-from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, outcomes
+from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_requests, outcomes
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
 from relworks.sources.tables import read_table
@@ -17,21 +17,30 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append raw requests to a compressed, append-only archive partitioned by request date.
 
-    Replays share their seq, so exact copies are dropped by streaming deduplication on seq
-    (one state entry per seq, kept for all time so a replay arriving much later is still
-    recognised). Returns the archive as read back.
+    Replays share their seq and request time, so they land in the same date partition.
+    Each micro-batch first collapses its own copies with a partial aggregate on seq (a
+    heavily replayed row never reaches one task whole), then drops seqs already archived in
+    the dates it touches and writes the rest, one file per date, under
+    ``batch_id=N/request_date=D``. A retried micro-batch replaces exactly its own folder,
+    so a restart never writes a row twice, and no state grows with the stream.
+    Returns the archive as read back.
     """
     out_dir = out_dir or run_dir(spark, "archive_like_requests")
-    reqs = stream_table(spark, base, "like_requests", max_files_per_trigger).dropDuplicates(["seq"])
-    # Rows of one date go to a few tasks (a date split four ways by seq), so each date folder
-    # gets a few files per micro-batch instead of one from every task, and a very busy day
-    # is still written in parallel.
-    rows = (reqs.withColumn("request_date", F.to_date("requested_at"))
-                .repartition("request_date", F.pmod(F.xxhash64("seq"), F.lit(4))))
-    writer = (rows.writeStream.format("parquet").option("path", f"{out_dir}/archive")
-                  .option("compression", "zstd").partitionBy("request_date").outputMode("append"))
-    run_available(writer, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/archive").select(*REQUEST_COLUMNS, "request_date")
+    archive_at = f"{out_dir}/archive"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = distinct_requests(batch).withColumn("request_date", F.to_date("requested_at"))
+        archived = read_if_exists(spark, archive_at)
+        if archived is not None:
+            earlier = archived.where(F.col("batch_id") < batch_id).select("seq", "request_date")
+            rows = rows.join(earlier, ["seq", "request_date"], "left_anti")
+        (rows.repartition("request_date")
+             .write.mode("overwrite").option("compression", "zstd")
+             .partitionBy("request_date").parquet(f"{archive_at}/batch_id={batch_id}"))
+
+    reqs = stream_table(spark, base, "like_requests", max_files_per_trigger)
+    run_available(reqs.writeStream.foreachBatch(append), f"{out_dir}/_checkpoint")
+    return spark.read.parquet(archive_at).select(*REQUEST_COLUMNS, "request_date")
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
