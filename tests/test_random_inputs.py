@@ -101,3 +101,35 @@ def test_walk_to_root(spark, parents):
                 break
             cur = p
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), st.one_of(st.none(), st.integers(1, 5)),
+                          st.one_of(st.none(), st.booleans())), min_size=1, max_size=40),
+       st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5)), max_size=6, unique=True),
+       st.integers(0, 3))
+def test_request_outcomes(spark, requests, stored, replays):
+    from relworks.plans.reactions import outcomes
+    rows = [(seq, u, v, d) for seq, (u, v, d) in enumerate(requests)]
+    rows += rows[:replays]
+    known_users, known_videos = {1, 2, 3, 4}, {1, 2, 3}
+    got = {r.seq: r.outcome for r in outcomes(
+        spark.createDataFrame(rows, "seq long, user_id long, video_id long, is_dislike boolean"),
+        spark.createDataFrame([(u, v, False) for u, v in stored] or [(0, 0, False)],
+                              "user_id long, video_id long, is_dislike boolean"),
+        spark.createDataFrame([(u,) for u in known_users], "id long"),
+        spark.createDataFrame([(v,) for v in known_videos], "id long")).collect()}
+    want, seen = {}, set(stored)
+    for seq, u, v, _ in sorted(set(rows)):
+        if u is None or v is None:
+            want[seq] = "null_key"
+        elif u not in known_users:
+            want[seq] = "unknown_user"
+        elif v not in known_videos:
+            want[seq] = "unknown_video"
+        elif (u, v) in seen:
+            want[seq] = "duplicate"
+        else:
+            want[seq] = "ok"
+            seen.add((u, v))
+    assert got == want
