@@ -133,3 +133,30 @@ def test_request_outcomes(spark, requests, stored, replays):
             want[seq] = "ok"
             seen.add((u, v))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.booleans(), min_size=1, max_size=8),
+       st.lists(st.integers(1, 10), min_size=1, max_size=8),
+       st.lists(st.integers(1, 10), min_size=1, max_size=12),
+       st.lists(st.tuples(st.integers(1, 10), st.integers(1, 14)), max_size=20))
+def test_cascade_delete(spark, deleted, channel_owner, video_channel, like_pairs):
+    from relworks.operators.changes import Reference, cascade_delete
+    users = [(i + 1, d) for i, d in enumerate(deleted)]
+    channels = [(i + 1, o) for i, o in enumerate(channel_owner)]
+    videos = [(i + 1, c) for i, c in enumerate(video_channel)]
+    tables = {
+        "users": spark.createDataFrame(users, "id long, is_deleted boolean"),
+        "channels": spark.createDataFrame(channels, "id long, user_id long"),
+        "videos": spark.createDataFrame(videos, "id long, channel_id long"),
+        "likes": spark.createDataFrame(like_pairs or [(99, 99)], "user_id long, video_id long"),
+    }
+    refs = [Reference("channels", "user_id", "users"), Reference("videos", "channel_id", "channels"),
+            Reference("likes", "user_id", "users"), Reference("likes", "video_id", "videos")]
+    left = cascade_delete(tables, refs, "users", F.col("is_deleted"), checkpoint=False)
+    gone_users = {u for u, d in users if d}
+    gone_channels = {c for c, o in channels if o in gone_users}
+    gone_videos = {v for v, c in videos if c in gone_channels}
+    assert sorted(r.id for r in left["videos"].collect()) == sorted(v for v, _ in videos if v not in gone_videos)
+    want_likes = sorted(p for p in (like_pairs or [(99, 99)]) if p[0] not in gone_users and p[1] not in gone_videos)
+    assert sorted((r.user_id, r.video_id) for r in left["likes"].collect()) == want_likes
