@@ -160,3 +160,37 @@ def test_cascade_delete(spark, deleted, channel_owner, video_channel, like_pairs
     assert sorted(r.id for r in left["videos"].collect()) == sorted(v for v, _ in videos if v not in gone_videos)
     want_likes = sorted(p for p in (like_pairs or [(99, 99)]) if p[0] not in gone_users and p[1] not in gone_videos)
     assert sorted((r.user_id, r.video_id) for r in left["likes"].collect()) == want_likes
+
+
+@SETTINGS
+@given(st.sets(st.integers(1, 8), min_size=1), st.lists(st.tuples(st.integers(1, 10), st.integers(1, 10)),
+                                                        min_size=1, max_size=10))
+def test_validate_mapping(spark, keys, mapping):
+    from relworks.operators.changes import validate_mapping
+    got = {}
+    for r in validate_mapping(spark.createDataFrame(mapping, "old_id long, new_id long"),
+                              spark.createDataFrame([(k,) for k in keys], "id long")).collect():
+        got.setdefault((r.old_id, r.new_id), set()).add(r.outcome)
+    olds = [o for o, _ in mapping]
+    news = [n for _, n in mapping]
+    outcome = {}
+    for o, n in mapping:
+        if o not in keys:
+            outcome[(o, n)] = "unknown_key"
+        elif olds.count(o) > 1:
+            outcome[(o, n)] = "duplicate_old"
+        elif news.count(n) > 1:
+            outcome[(o, n)] = "duplicate_new"
+        else:
+            outcome[(o, n)] = "ok"
+    while True:
+        moved = {o for (o, n), v in outcome.items() if v == "ok"}
+        staying = keys - moved
+        changed = False
+        for (o, n), v in outcome.items():
+            if v == "ok" and n in staying:
+                outcome[(o, n)] = "collision"
+                changed = True
+        if not changed:
+            break
+    assert got == {k: {v} for k, v in outcome.items()}
