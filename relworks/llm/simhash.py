@@ -4,7 +4,7 @@ Every document gets a 64-bit fingerprint whose bits are majority votes of its wo
 hashes; documents whose fingerprints differ in few bits are linked. Linked fingerprints are
 found without comparing pairs:
 
-1. A fingerprint is embedded as 16 counts, the set bits of each 4-bit segment. The Manhattan
+1. A fingerprint is embedded as 32 counts, the set bits of each 2-bit segment. The Manhattan
    distance of two such points never exceeds the fingerprints' bit distance. Every point
    enters its own cell of the integer grid and the cells one step away, so two points within
    distance 2 meet in the cell between them. Fingerprints that meet nobody are done.
@@ -77,27 +77,26 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     return of_batch(text.cast("binary"))
 
 
-def _signed(bit: int) -> int:
-    return (1 << bit) - ((1 << bit) >> 63 << 64)
+def _signed(bits: int, shift: int) -> int:
+    return (bits << shift) - (bits << shift >> 63 << 64)
 
 
 def _segment_counts(code: Column) -> Column:
-    """The set bits of each 4-bit segment, each in the 4 bits of its segment."""
+    """The set bits of each 2-bit segment, each in the 2 bits of its segment."""
     def half(x: Column) -> Column:
-        pairs = x.bitwiseAND(0x55555555) + F.shiftright(x, 1).bitwiseAND(0x55555555)
-        return pairs.bitwiseAND(0x33333333) + F.shiftright(pairs, 2).bitwiseAND(0x33333333)
+        return x.bitwiseAND(0x55555555) + F.shiftright(x, 1).bitwiseAND(0x55555555)
 
-    low, high = half(code.bitwiseAND(0xFFFFFFFF)), half(F.shiftrightunsigned(code, 32))
-    return F.shiftleft(high, 32).bitwiseOR(low)
+    return F.shiftleft(half(F.shiftrightunsigned(code, 32)), 32).bitwiseOR(half(code.bitwiseAND(0xFFFFFFFF)))
 
 
 def _cells(point: Column) -> Column:
-    """The grid cell of a point of 16 counts, and those one step away in which a count stays
-    between 0 and 4 (nulls stand for the others)."""
+    """The grid cell of a point of 32 counts, and those one step away in which a count stays
+    between 0 and 2 (nulls stand for the others)."""
     near = [point]
-    for shift in range(0, 64, 4):
-        count = F.shiftrightunsigned(point, shift).bitwiseAND(7)
-        near += [F.when(count < 4, point + F.lit(1 << shift)), F.when(count > 0, point - F.lit(1 << shift))]
+    for shift in range(0, 64, 2):
+        count = F.shiftrightunsigned(point, shift).bitwiseAND(3)
+        # 0 <-> 1 changes the lower bit of the count, 1 <-> 2 both.
+        near += [F.when(count < 2, point.bitwiseXOR(F.lit(_signed(1, shift)))), F.when(count > 0, point.bitwiseXOR(F.lit(_signed(3, shift))))]
     return F.array(*near)
 
 
@@ -112,7 +111,7 @@ def linked_fingerprints(codes: DataFrame) -> DataFrame:
                    .select("code", "node", F.explode(_cells(F.col("point"))).alias("cell")).where("cell IS NOT NULL"))
     shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
     near = placed.join(shared, "cell", "left_semi").select("code", "node").distinct()
-    flips = F.array(F.col("code"), *[F.col("code").bitwiseXOR(F.lit(_signed(i))) for i in range(64)])
+    flips = F.array(F.col("code"), *[F.col("code").bitwiseXOR(F.lit(_signed(1, i))) for i in range(64)])
     groups = (near.select("node", F.explode(flips).alias("between")).groupBy("between")
                   .agg(F.min("node").alias("b"), F.collect_list("node").alias("nodes"))
                   .where(F.size("nodes") > 1))
@@ -137,7 +136,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = codes.withColumnRenamed("node", "component_id")
     if max_bits:
         codes = written(codes, "simhash")
-        found = connected_components(linked_fingerprints(codes))
+        found = connected_components(written(linked_fingerprints(codes), "simhash"))
         groups = (codes.join(found, "node", "left")
                        .select("code", F.coalesce("component", "node").alias("component_id")))
     return (marks.join(groups, "code", "left")
