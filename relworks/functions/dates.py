@@ -11,7 +11,7 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 # Legacy day.month.year text: day and month with or without a leading zero, four-digit year,
 # hour with or without a leading zero, two-digit minute.
-LEGACY_TIMESTAMP_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+LEGACY_TIMESTAMP_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relworks.operators.graph import connected_components
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -172,12 +174,13 @@ def rekey(df: DataFrame, column: str, mapping: DataFrame) -> tuple[DataFrame, Co
     return out.drop(f"_new_{column}"), F.col(f"_hit_{column}")
 
 
-def validate_mapping(mapping: DataFrame, keys: DataFrame, max_rounds: int = 50) -> DataFrame:
+def validate_mapping(mapping: DataFrame, keys: DataFrame) -> DataFrame:
     """Tag each (old_id, new_id) with ``outcome``: unknown_key, duplicate_old, duplicate_new,
     collision (the new id stays taken by a key that is not moved away) or ok.
 
-    Rejecting a mapping can leave its old key in place and so block another mapping's
-    target; rounds repeat until no further mapping is rejected.
+    Without duplicates the mappings form paths and cycles. Rejecting one leaves its old key in
+    place and so blocks the one before it: a path that ends at a key that stays is rejected as
+    a whole, any other path or cycle moves as a whole.
     """
     existing = keys.select(F.col("id").alias("old_id"), F.lit(True).alias("_exists")).distinct()
     olds = mapping.groupBy("old_id").agg(F.count(F.lit(1)).alias("_n_old"))
@@ -188,15 +191,12 @@ def validate_mapping(mapping: DataFrame, keys: DataFrame, max_rounds: int = 50)
                                              .when(F.col("_n_new") > 1, "duplicate_new")
                                              .otherwise("ok"))
                      .select("old_id", "new_id", "outcome")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        moved = tagged.where(F.col("outcome") == "ok").select(F.col("old_id").alias("new_id"))
-        staying = keys.select(F.col("id").alias("new_id")).join(moved, "new_id", "left_anti").withColumn(
-            "_taken", F.lit(True))
-        nxt = (tagged.join(staying, "new_id", "left")
-                     .withColumn("outcome", F.when((F.col("outcome") == "ok") & F.col("_taken").isNotNull(),
-                                                   "collision").otherwise(F.col("outcome")))
-                     .select("old_id", "new_id", "outcome")).checkpoint(eager=True)
-        if nxt.where(F.col("outcome") == "collision").count() == tagged.where(F.col("outcome") == "collision").count():
-            return nxt
-        tagged = nxt
-    raise RuntimeError("mapping validation did not settle")
+    moving = tagged.where(F.col("outcome") == "ok")
+    paths = connected_components(moving.select(F.col("old_id").alias("a"), F.col("new_id").alias("b")))
+    staying = keys.select(F.col("id").alias("node")).join(moving.select(F.col("old_id").alias("node")), "node", "left_anti")
+    blocked = paths.join(staying, "node", "left_semi").select("component", F.lit(True).alias("_blocked")).distinct()
+    of_key = paths.join(blocked, "component").select(F.col("node").alias("old_id"), "_blocked")
+    return (tagged.join(of_key, "old_id", "left")
+                  .withColumn("outcome", F.when((F.col("outcome") == "ok") & F.col("_blocked").isNotNull(), "collision")
+                                          .otherwise(F.col("outcome")))
+                  .select("old_id", "new_id", "outcome"))

@@ -84,24 +84,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
                      .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def walk_to_root(pointers: DataFrame) -> DataFrame:
+def walk_to_root(pointers: DataFrame, allow_cycles: bool = False) -> DataFrame:
     """Follow parent pointers to the end by pointer doubling.
 
     ``pointers`` has ``id`` (unique) and ``parent`` (NULL when the row is a root). Returns
     (id, root, depth): ``root`` is the root reached, or NULL when the chain reaches an id
     that is not in the table, with ``depth`` the steps taken to the root or to the missing
     id. Each round doubles the length of every unresolved pointer, so a chain of length d
-    is resolved in about log2(d) rounds.
+    is resolved in about log2(d) rounds. Whatever is left after the rounds that a chain of all
+    rows would take runs in a circle: an error, or with ``allow_cycles`` a NULL root and depth.
     """
     checkpoint_root(pointers.sparkSession)
     state = pointers.select(
         "id",
         F.col("parent").alias("ptr"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
         F.col("parent").isNull().alias("done"),
     ).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(state.count().bit_length() + 2):
         pending = state.where(~F.col("done"))
         if pending.isEmpty():
             break
@@ -119,5 +120,6 @@ def walk_to_root(pointers: DataFrame) -> DataFrame:
         )
         state = state.where(F.col("done")).unionByName(stepped).checkpoint(eager=True)
     else:
-        raise RuntimeError("parent pointers form a cycle")
-    return state.select("id", "root", F.col("dist").cast("int").alias("depth"))
+        if not allow_cycles:
+            raise RuntimeError("parent pointers form a cycle")
+    return state.select("id", "root", F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))

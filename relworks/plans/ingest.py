@@ -9,11 +9,13 @@ columns and a ``reason``, to a quarantine beside it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relworks import schemas
+from relworks.functions.dates import DEFAULT_AS_OF, ntz
 from relworks.functions.text import text_key
+from relworks.operators.changes import assign_ids
 from relworks.operators.quality import (any_null, bad_json, first_failure, out_of_range, split, too_long,
                                         with_reference_flag, with_repeat_flag)
 from relworks.session import run_dir
@@ -33,6 +35,57 @@ def users_outcomes(users: DataFrame) -> DataFrame:
         ("null_required", missing), ("too_long", long_text), ("duplicate_email", F.col("_dup"))])).drop("_dup")
 
 
+def imported_users(lines: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Text rows of new users converted to the columns of users, with line and ``outcome``.
+
+    ``omitted`` names the columns that a line leaves out; they take their defaults (created_at
+    ``as_of``, is_deleted false, others null), while null text in other columns stays null. Outcomes are
+    bad_value, null_required, too_long, duplicate_id, duplicate_email or ok; a value counts as taken
+    by a user or by a lower line that passed all earlier checks."""
+    def given(column: str, pattern: str, value: Column) -> tuple[Column, Column]:
+        text = F.col(column)
+        value = F.when(text.rlike(pattern), value)
+        return value, text.isNotNull() & value.isNull()
+
+    time = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    number = F.col("id").try_cast("bigint")
+    checked = {"id": given("id", r"\A[0-9]{1,18}\z", F.when(number > 0, number)),
+               "created_at": given("created_at", time, F.col("created_at").try_cast("timestamp_ntz")),
+               "updated_at": given("updated_at", time, F.col("updated_at").try_cast("timestamp_ntz")),
+               "is_deleted": given("is_deleted", r"\A[01]\z", F.col("is_deleted") == "1")}
+    bad = F.lit(False)
+    for _, wrong in checked.values():
+        bad = bad | wrong
+    defaults = {"created_at": ntz(as_of), "is_deleted": F.lit(False)}
+    left_out = {c: F.coalesce(F.array_contains("omitted", c), F.lit(False)) for c in defaults}
+    values = {c: F.when(left_out[c], defaults[c]).otherwise(v) if c in defaults else v for c, (v, _) in checked.items()}
+    rows = lines.select("line", bad.alias("_bad"), *[values.get(c, F.col(c)).alias(c) for c in users.columns])
+    missing, long_text = any_null(["username", "email", "password_hash"]), too_long(LIMITS["users"])
+    passed = ~F.col("_bad") & ~missing & ~long_text
+    rows = rows.join(users.select(F.col("id").alias("_uid"), F.lit(True).alias("_id_taken")).distinct(), F.col("id") == F.col("_uid"), "left")
+    emails = users.select(text_key("email").alias("_uemail"), F.lit(True).alias("_email_taken")).distinct()
+    rows = with_repeat_flag(rows.join(emails, text_key("email") == F.col("_uemail"), "left"), F.col("id"), "line", passed, "_same_id")
+    same_id = F.col("_id_taken").isNotNull() | F.col("_same_id")
+    rows = with_repeat_flag(rows, text_key("email"), "line", passed & ~same_id, "_same_email")
+    return rows.withColumn("outcome", first_failure([
+        ("bad_value", F.col("_bad")), ("null_required", missing), ("too_long", long_text), ("duplicate_id", same_id),
+        ("duplicate_email", F.col("_email_taken").isNotNull() | F.col("_same_email"))])).select("line", *users.columns, "outcome")
+
+
+def import_user_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the text rows in ``user_imports``: write users with the good rows appended and the
+    rejects with their text and reason; return each line's outcome and stored values."""
+    out_dir = out_dir or run_dir(spark, "import_user_rows")
+    users, lines = read_table(spark, base, "users"), read_table(spark, base, "user_imports")
+    judged = imported_users(lines, users).checkpoint(eager=True)
+    good = assign_ids(judged.where("outcome = 'ok'"), users, [F.col("line")]).checkpoint(eager=True)
+    rejects = judged.where("outcome != 'ok'").select("line", "outcome")
+    write_snapshot(users.unionByName(good.select(*users.columns)), f"{out_dir}/users", schemas.USERS)
+    write_snapshot(lines.join(rejects.withColumnRenamed("outcome", "reason"), "line"), f"{out_dir}/rejects")
+    stored = ("id", "created_at", "updated_at", "is_deleted")
+    return good.select("line", "outcome", *stored).unionByName(rejects, allowMissingColumns=True)
+
+
 def user_data_outcomes(profiles: DataFrame, users: DataFrame) -> DataFrame:
     """Profiles with ``outcome``: unknown_user, too_long or ok."""
     flagged = with_reference_flag(profiles, "user_id", users, "id", "_no_user")

@@ -175,14 +175,33 @@ def likes_count_drift(spark: SparkSession, base: str) -> DataFrame:
 def upsert_users_batch(spark: SparkSession, base: str, batch: DataFrame, as_of: str = DEFAULT_AS_OF,
                        out_dir: str | None = None) -> DataFrame:
     """Merge a batch of changed and new user rows into users by id; write the merged table
-    and return it with each row's action (inserted, updated or unchanged)."""
+    and return it with each row's action (inserted, updated or unchanged).
+
+    Columns that the batch leaves out keep their values in known users; new users take the
+    defaults (``is_deleted`` false, ``created_at`` the merge's instant, others null)."""
     out_dir = out_dir or run_dir(spark, "upsert_users")
     users = read_table(spark, base, "users")
+    omitted = [c for c in users.columns if c not in batch.columns]
+    if omitted:
+        current = users.select("id", *omitted, F.lit(True).alias("_known"))
+        batch = batch.join(current, "id", "left")
+        if "is_deleted" in omitted:
+            batch = batch.withColumn("is_deleted", F.when(F.col("_known").isNull(), F.lit(False)).otherwise(F.col("is_deleted")))
     merged = upsert(users, batch.select(*users.columns), "id", ntz(as_of)).checkpoint(eager=True)
     write_snapshot(merged, f"{out_dir}/users", schemas.USERS)
     return merged
 
 
+def upsert_users(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the change batch in ``user_changes`` into users."""
+    return upsert_users_batch(spark, base, read_table(spark, base, "user_changes"))
+
+
+def cascade_rekey_users(spark: SparkSession, base: str) -> DataFrame:
+    """Change user ids by ``user_id_mapping`` in every table that holds them."""
+    return rekey_users(spark, base, read_table(spark, base, "user_id_mapping"))
+
+
 BACKFILL_TIMESTAMPS_SQL = """
 SELECT id, firstname, lastname, username, email, password_hash, TIMESTAMP '2025-01-01 00:00:00' AS created_at,
        TIMESTAMP '2025-01-01 00:00:00' AS updated_at, is_deleted FROM users

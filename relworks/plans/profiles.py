@@ -94,10 +94,19 @@ def register_directory_views(spark: SparkSession, base: str) -> None:
     (``gender_aggregate_info``) as named views for SQL users."""
     from relworks.sources.sinks import register_view
     users, profiles = read_tables(spark, base, "users", "user_data")
-    register_view("full_user_info", directory(users, profiles))
+    register_view("full_user_info", directory(users, profiles).drop("user_id"))
     register_view("gender_aggregate_info", profiles.groupBy("gender").agg(F.count(F.lit(1)).alias("total")))
 
 
+def publish_user_views(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the directory views and report each one's columns and rows, as SQL users see them."""
+    register_directory_views(spark, base)
+    reports = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("view_name"), F.array(*map(F.lit, spark.table(name).columns)).alias("column_names"), "rows")
+        for name in ("full_user_info", "gender_aggregate_info")]
+    return reports[0].unionByName(reports[1])
+
+
 def user_fullname(spark: SparkSession, base: str) -> DataFrame:
     """Display name per user: first name, nickname in double quotes, last name."""
     users = read_table(spark, base, "users")

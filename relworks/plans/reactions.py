@@ -11,6 +11,7 @@ Outcome of a request, first that applies: 'null_key', 'unknown_user', 'unknown_v
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,7 +55,7 @@ def outcomes(requests: DataFrame, likes: DataFrame, users: DataFrame, videos: Da
     """
     cols = ["seq", "user_id", "video_id", "is_dislike", *keep]
     reqs = distinct_requests(requests.select(*cols))
-    pairs = first_per_pair(reqs)
+    pairs = first_per_pair(requests)  # copies can't change a minimum, so they needn't go first
     user_ids = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_known"))
     video_ids = videos.select(F.col("id").alias("video_id"), F.lit(True).alias("video_known"))
     stored = likes.select("user_id", "video_id", F.lit(True).alias("stored")).dropDuplicates(["user_id", "video_id"])
@@ -161,21 +162,26 @@ def weekly_trending_videos(spark: SparkSession, base: str, n: int = 10) -> DataF
 def dedupe_like_requests(spark: SparkSession, base: str) -> DataFrame:
     """The first request of every non-null (user, video) pair, replays removed.
 
-    The kept rows are found by a semi-join on (user, video, seq), a key that spreads evenly
-    even when one pair or one video is very frequent.
+    One aggregate keeps each pair's row with the lowest seq; frequent pairs collapse before
+    the shuffle.
     """
-    reqs = distinct_requests(read_table(spark, base, "like_requests"))
-    firsts = first_per_pair(reqs).withColumnRenamed("first_seq", "seq")
-    return reqs.join(firsts, ["user_id", "video_id", "seq"], "left_semi").select(*REQUEST_COLUMNS)
+    requests = read_table(spark, base, "like_requests").where("user_id IS NOT NULL AND video_id IS NOT NULL")
+    rest = [c for c in REQUEST_COLUMNS if c not in ("user_id", "video_id", "seq")]
+    first = requests.groupBy("user_id", "video_id").agg(F.min(F.struct("seq", *rest)).alias("first"))
+    return first.select("user_id", "video_id", "first.*").select(*REQUEST_COLUMNS)
 
 
-def late_requests(requests: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def late_requests(requests: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Requests whose time is earlier than the latest time among requests with lower seq.
 
     A running maximum in seq order without a single-task window: requests are cut into
-    fixed-width seq buckets; each bucket's maximum feeds a prefix maximum over the small
-    bucket table (one row per bucket), and a window inside each bucket adds the rest.
+    seq buckets as wide as the square root of the range of seq, so that neither the rows of a
+    bucket nor the table of buckets grow large; each bucket's maximum feeds a prefix maximum
+    over that table, and a window inside each bucket adds the rest.
     """
+    if bucket_width is None:
+        span = requests.agg(F.max("seq") - F.min("seq")).first()[0] or 0
+        bucket_width = max(1 << 12, math.isqrt(span))
     reqs = distinct_requests(requests).select("seq", "requested_at")
     bucketed = reqs.withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_width)))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max("requested_at").alias("_bmax"))
@@ -207,10 +213,10 @@ def top_requested_videos(spark: SparkSession, base: str, n: int = 20) -> DataFra
 def client_request_mix(spark: SparkSession, base: str) -> DataFrame:
     """Requests, dislikes and share of all requests per normalised client name."""
     reqs = distinct_requests(read_table(spark, base, "like_requests"))
-    total = reqs.agg(F.count(F.lit(1))).scalar()
     per_client = reqs.groupBy(text_key("client").alias("client")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("is_dislike") == F.lit(True), 1)).alias("dislikes"))
+    total = F.sum("requests").over(Window.partitionBy())  # over one row per client
     return per_client.withColumn("share", (F.col("requests") / total).cast("double"))
 
 

@@ -17,13 +17,10 @@ from relworks.sources.tables import read_tables
 
 
 def channel_affinity(likes: DataFrame, videos: DataFrame) -> DataFrame:
-    """(user_id, channel_id, score): likes minus dislikes given to the channel's videos.
-
-    Reactions are first summed per video so a hot video is one row before the join."""
+    """(user_id, channel_id, score): likes minus dislikes given to the channel's videos."""
     disliked = F.coalesce(F.col("is_dislike"), F.lit(False))
-    per_video = likes.groupBy("user_id", "video_id").agg(
-        F.sum(F.when(disliked, -1).otherwise(1)).alias("s"))
-    return (per_video.join(videos.select(F.col("id").alias("video_id"), "channel_id"), "video_id")
+    scored = likes.select("user_id", "video_id", F.when(disliked, -1).otherwise(1).alias("s"))
+    return (scored.join(videos.select(F.col("id").alias("video_id"), "channel_id"), "video_id")
                      .groupBy("user_id", "channel_id").agg(F.sum("s").cast("bigint").alias("score")))
 
 

@@ -16,6 +16,29 @@ def thread_roots(comments: DataFrame) -> DataFrame:
     return walked.select(F.col("id").alias("comment_id"), F.col("root").alias("root_id"), "depth")
 
 
+def likes_by_thread(comments: DataFrame, reactions: DataFrame) -> DataFrame:
+    """(comment_id, root_id, likes, dislikes, thread_likes, thread_dislikes) of every comment.
+
+    The last two are sums over the thread; they and root_id are null where following the parents
+    never reaches a top comment."""
+    parent = F.when(F.col("parent_comment") != 0, F.col("parent_comment"))
+    roots = walk_to_root(comments.select("id", parent.alias("parent")), allow_cycles=True)
+    disliked = F.coalesce(F.col("is_dislike"), F.lit(False))
+    counts = reactions.groupBy(F.col("comment_id").alias("id")).agg(
+        F.count_if(~disliked).alias("likes"), F.count_if(disliked).alias("dislikes"))
+    each = roots.join(counts, "id", "left").select(
+        F.col("id").alias("comment_id"), F.col("root").alias("root_id"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("likes", "dislikes")])
+    threads = each.where("root_id IS NOT NULL").groupBy("root_id").agg(
+        F.sum("likes").alias("thread_likes"), F.sum("dislikes").alias("thread_dislikes"))
+    return each.join(threads, "root_id", "left").select("comment_id", "root_id", "likes", "dislikes", "thread_likes", "thread_dislikes")
+
+
+def comment_likes_report(spark: SparkSession, base: str) -> DataFrame:
+    """Likes and dislikes of every comment and of its whole thread."""
+    return likes_by_thread(read_table(spark, base, "video_comments"), read_table(spark, base, "comment_likes"))
+
+
 def comment_thread_roots(spark: SparkSession, base: str) -> DataFrame:
     """For every comment, the top comment of its thread and its depth."""
     return thread_roots(read_table(spark, base, "video_comments"))

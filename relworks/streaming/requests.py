@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from relworks import schemas
 from relworks.functions.dates import utc_instant, wall_clock
 from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_requests, outcomes
 from relworks.session import run_dir
@@ -13,6 +15,10 @@ from relworks.sources.tables import read_table
 from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
 
 
+ARCHIVE_SCHEMA = T.StructType([*schemas.LIKE_REQUESTS.fields, T.StructField("batch_id", T.LongType()),
+                               T.StructField("request_date", T.DateType())])
+
+
 def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None = None,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append raw requests to a compressed, append-only archive partitioned by request date.
@@ -20,8 +26,8 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
     Replays share their seq and request time, so they land in the same date partition.
     Each micro-batch first collapses its own copies with a partial aggregate on seq (a
     heavily replayed row never reaches one task whole), then drops seqs already archived in
-    the dates it touches and writes the rest, one file per date, under
-    ``batch_id=N/request_date=D``. A retried micro-batch replaces exactly its own folder,
+    the dates it touches (no other date is read) and writes the rest under
+    ``batch_id=N/request_date=D``, a busy date from several tasks. A retried micro-batch replaces exactly its own folder,
     so a restart never writes a row twice, and no state grows with the stream.
     Returns the archive as read back.
     """
@@ -30,31 +36,34 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = distinct_requests(batch).withColumn("request_date", F.to_date("requested_at"))
-        archived = read_if_exists(spark, archive_at)
+        archived = read_if_exists(spark, archive_at, ARCHIVE_SCHEMA)
         if archived is not None:
-            earlier = archived.where(F.col("batch_id") < batch_id).select("seq", "request_date")
+            dates = [r[0] for r in batch.select(F.to_date("requested_at")).distinct().collect()]
+            earlier = (archived.where((F.col("batch_id") < batch_id) & F.col("request_date").isin(dates))
+                               .select("seq", "request_date"))
             rows = rows.join(earlier, ["seq", "request_date"], "left_anti")
-        (rows.repartition("request_date")
+        (rows.hint("rebalance", "request_date")
              .write.mode("overwrite").option("compression", "zstd")
              .partitionBy("request_date").parquet(f"{archive_at}/batch_id={batch_id}"))
 
     reqs = stream_table(spark, base, "like_requests", max_files_per_trigger)
     run_available(reqs.writeStream.foreachBatch(append), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(archive_at).select(*REQUEST_COLUMNS, "request_date")
+    archived = read_if_exists(spark, archive_at, ARCHIVE_SCHEMA)
+    if archived is None:
+        archived = spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return archived.select(*REQUEST_COLUMNS, "request_date")
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Windows still held in the aggregation's state (not yet final), read through the
-    state data source: (w, video_id, requests)."""
-    for operator in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-        except Exception:
-            continue
-        if "window" in state.schema["key"].dataType.fieldNames():
-            return state.select(F.col("key.window").alias("w"), F.col("key.video_id").alias("video_id"),
-                                F.col("value.count").alias("requests"))
-    return None
+    state data source: (w, video_id, requests); None if the stream has had no data yet."""
+    operators = (spark.read.format("state-metadata").load(checkpoint)
+                      .where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect())
+    if not operators:
+        return None
+    state = spark.read.format("statestore").option("operatorId", operators[0][0]).load(checkpoint)
+    return state.select(F.col("key.window").alias("w"), F.col("key.video_id").alias("video_id"),
+                        F.col("value.count").alias("requests"))
 
 
 def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int = 31,

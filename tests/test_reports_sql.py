@@ -3,7 +3,7 @@ table copies with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from relworks.plans import catalogue, profiles
+from relworks.plans import activity, catalogue, profiles, related
 from tests.oracle import assert_same
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     (catalogue.channel_growth_weekly, catalogue.CHANNEL_GROWTH_WEEKLY_SQL),
     (catalogue.category_engagement, catalogue.CATEGORY_ENGAGEMENT_SQL),
     (catalogue.channel_watch_time, catalogue.CHANNEL_WATCH_TIME_SQL),
+    (activity.signup_cohort_retention, activity.SIGNUP_COHORT_RETENTION_SQL),
+    (related.related_videos, related.RELATED_VIDEOS_SQL),
 ]
 
 
