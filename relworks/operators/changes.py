@@ -6,13 +6,14 @@ and returns new DataFrames that the caller writes to a new location.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relworks.operators.graph import connected_components
+from relworks.sources.sinks import run_concurrently
 
 
 @dataclass(frozen=True)
@@ -114,53 +115,43 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, as_of: Column,
     return j.select(key, *[pick[c].alias(c) for c in cols if c != key], action.alias("action")).select(*cols, "action")
 
 
-def topological(tables: Sequence[str], refs: Sequence[Reference]) -> list[str]:
-    """Tables ordered parents first."""
-    order: list[str] = []
+def levels(tables: Sequence[str], refs: Sequence[Reference]) -> list[list[str]]:
+    """Tables grouped so that every table comes after those it references."""
+    order: list[list[str]] = []
     pending = list(tables)
     while pending:
-        ready = [t for t in pending if all(r.parent in order or r.parent == t or r.parent not in pending
-                                           for r in refs if r.child == t)]
+        ready = [t for t in pending if not any(r.child == t and r.parent in pending for r in refs)]
         if not ready:
             raise ValueError("references form a cycle")
-        order.extend(ready)
+        order.append(ready)
         pending = [t for t in pending if t not in ready]
     return order
 
 
-def cascade_delete(tables: dict[str, DataFrame], refs: Sequence[Reference], table: str,
-                   condition: Column, checkpoint: bool = True) -> dict[str, DataFrame]:
-    """Delete rows of ``table`` where ``condition`` holds, and every row that references a
-    deleted row, transitively, in parent-first order.
+def cascade_delete(tables: dict[str, DataFrame], refs: Sequence[Reference], conditions: dict[str, Column],
+                   keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Every table with the ``fate`` of its rows: 'flagged' where its condition holds, 'cascaded'
+    where a row references a removed one, directly or through others, else 'left'.
 
-    Each table's deleted keys are the union over all of its parents' deleted keys, so a row
-    reachable through two parents (a diamond) is handled once. Rows that referenced parents
-    missing before the delete stay. Survivors are checkpointed level by level to keep the
-    plan short.
+    Rows that referenced parents missing before the delete are left. ``keep`` stores a table under
+    its name and returns it as read back, so its children look removed keys up in what was
+    stored instead of repeating its joins. Tables that don't depend on each other run at once.
     """
-    survivors: dict[str, DataFrame] = {}
-    removed_keys: dict[str, dict[str, DataFrame]] = {}
-    parent_cols = {}
-    for r in refs:
-        parent_cols.setdefault(r.parent, set()).add(r.parent_column)
-    for name in topological(list(tables), refs):
-        df = tables[name]
-        keep = df
-        if name == table:
-            keep = keep.where(~F.coalesce(condition, F.lit(False)))
-        for r in refs:
-            if r.child == name and r.parent in removed_keys:
-                gone = removed_keys[r.parent][r.parent_column].select(F.col("_gone").alias(r.column))
-                keep = keep.join(gone, r.column, "left_anti")
-        if checkpoint:
-            keep = keep.checkpoint(eager=True)
-        survivors[name] = keep.select(*df.columns)
-        if name in parent_cols:
-            removed_keys[name] = {
-                pc: (df.select(F.col(pc).alias("_gone")).where(F.col("_gone").isNotNull())
-                       .join(survivors[name].select(F.col(pc).alias("_gone")), "_gone", "left_anti"))
-                for pc in parent_cols[name]}
-    return survivors
+    marked: dict[str, DataFrame] = {}
+
+    def mark(name: str) -> DataFrame:
+        df, gone = tables[name], F.lit(False)
+        for i, r in enumerate(r for r in refs if r.child == name and r.parent in marked):
+            keys = marked[r.parent].where(F.col("fate") != "left").select(F.col(r.parent_column).alias(f"_gone{i}")).distinct()
+            df = df.join(keys, F.col(r.column) == F.col(f"_gone{i}"), "left")
+            gone = gone | F.col(f"_gone{i}").isNotNull()
+        flagged = F.coalesce(conditions.get(name, F.lit(False)), F.lit(False))
+        fate = F.when(flagged, "flagged").when(gone, "cascaded").otherwise("left")
+        return keep(name, df.select(*tables[name].columns, fate.alias("fate")))
+
+    for level in levels(list(tables), refs):
+        marked.update(zip(level, run_concurrently([lambda n=name: mark(n) for name in level])))
+    return marked
 
 
 def rekey(df: DataFrame, column: str, mapping: DataFrame) -> tuple[DataFrame, Column]:

@@ -3,7 +3,10 @@ re-keying, counter rebuilds and merges. Each reads one snapshot and writes new o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relworks import schemas
@@ -73,23 +76,39 @@ MODEL_REFERENCES = [
 ]
 
 
+def delete_with_dependents(spark: SparkSession, base: str, names: Sequence[str], refs: Sequence[Reference],
+                           conditions: dict[str, Column], out_dir: str) -> DataFrame:
+    """Delete the rows where their table's condition holds, and all that depends on them.
+
+    Each table is written once, to ``{out_dir}/{name}``, partitioned by the ``fate`` of its rows: the
+    surviving table is the partition ``fate=left``, the others keep what was removed. Returns
+    (table_name, rows_before, flagged, cascaded, rows_left), one row per table.
+    """
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return read_back(spark, write_snapshot(df, f"{out_dir}/{name}", partition_by=["fate"]), df.schema)
+
+    marked = cascade_delete({name: read_table(spark, base, name) for name in names}, refs, conditions, keep)
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
+                     *[F.count_if(F.col("fate") == fate).alias(c) for fate, c in (("flagged", "flagged"), ("cascaded", "cascaded"), ("left", "rows_left"))])
+              for name, df in marked.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def cascade_delete_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Delete users flagged deleted and everything that depends on them; write the surviving
     tables to new locations and report rows before and after per table."""
-    out_dir = out_dir or run_dir(spark, "cascade_delete_users")
-    tables = {name: read_table(spark, base, name) for name in schemas.VIDEO_MODEL}
-    survivors = cascade_delete(tables, MODEL_REFERENCES, "users", F.col("is_deleted") == F.lit(True))
-    run_concurrently([lambda n=name, df=df: write_snapshot(df, f"{out_dir}/{n}", schemas.TABLES[n])
-                      for name, df in survivors.items()])
-    parts = []
-    for name in survivors:
-        for kind, d in (("before", tables[name]), ("left", read_back(spark, f"{out_dir}/{name}"))):
-            parts.append(d.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.when(F.col("kind") == "before", 1)).alias("rows_before"),
-                                           F.count(F.when(F.col("kind") == "left", 1)).alias("rows_left"))
+    return delete_with_dependents(spark, base, schemas.VIDEO_MODEL, MODEL_REFERENCES, {"users": F.col("is_deleted")},
+                                  out_dir or run_dir(spark, "cascade_delete_users")).select("table_name", "rows_before", "rows_left")
+
+
+def purge_deleted_content(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Remove for good all users, channels, videos, comments and categories flagged deleted, with
+    everything that depends on them down to reactions to comments. Replies to a removed
+    comment stay. Reports per table how many rows were flagged, removed with others, and left."""
+    names = [*schemas.VIDEO_MODEL, "comment_likes"]
+    refs = [*MODEL_REFERENCES, Reference("comment_likes", "user_id", "users"), Reference("comment_likes", "comment_id", "video_comments")]
+    flagged = {name: F.col("is_deleted") for name in names if "is_deleted" in schemas.TABLES[name].fieldNames()}
+    return delete_with_dependents(spark, base, names, refs, flagged, out_dir or run_dir(spark, "purge_deleted_content"))
 
 
 # Every column that holds a user id, per table.
@@ -241,6 +260,31 @@ UNION ALL SELECT 'video_categories_relations', count(*), count(*) FILTER (WHERE
 UNION ALL SELECT 'video_categories', count(*), count(*) FROM video_categories
 """
 
+PURGE_DELETED_CONTENT_SQL = """
+WITH du AS (SELECT id FROM users WHERE is_deleted),
+dc AS (SELECT id FROM channels WHERE is_deleted OR user_id IN (SELECT id FROM du)),
+dv AS (SELECT id FROM videos WHERE is_deleted OR channel_id IN (SELECT id FROM dc)),
+dm AS (SELECT id FROM video_comments WHERE is_deleted OR user_id IN (SELECT id FROM du) OR video_id IN (SELECT id FROM dv)),
+dg AS (SELECT id FROM video_categories WHERE is_deleted),
+fates AS (
+SELECT 'users' AS table_name, is_deleted AS flagged, false AS gone FROM users
+UNION ALL SELECT 'user_data', false, user_id IN (SELECT id FROM du) FROM user_data
+UNION ALL SELECT 'channels', is_deleted, id IN (SELECT id FROM dc) FROM channels
+UNION ALL SELECT 'videos', is_deleted, id IN (SELECT id FROM dv) FROM videos
+UNION ALL SELECT 'video_likes', false, user_id IN (SELECT id FROM du) OR video_id IN (SELECT id FROM dv) FROM video_likes
+UNION ALL SELECT 'video_comments', is_deleted, id IN (SELECT id FROM dm) FROM video_comments
+UNION ALL SELECT 'channel_subscriptions', false, user_id IN (SELECT id FROM du) OR channel_id IN (SELECT id FROM dc)
+  FROM channel_subscriptions
+UNION ALL SELECT 'comment_likes', false, user_id IN (SELECT id FROM du) OR comment_id IN (SELECT id FROM dm) FROM comment_likes
+UNION ALL SELECT 'video_categories', is_deleted, false FROM video_categories
+UNION ALL SELECT 'video_categories_relations', false, video_id IN (SELECT id FROM dv) OR category_id IN (SELECT id FROM dg)
+  FROM video_categories_relations)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE flagged) AS flagged,
+       count(*) FILTER (WHERE gone AND NOT coalesce(flagged, false)) AS cascaded,
+       count(*) FILTER (WHERE NOT coalesce(gone, false) AND NOT coalesce(flagged, false)) AS rows_left
+FROM fates GROUP BY table_name
+"""
+
 RECOMPUTE_LIKES_COUNT_SQL = """
 WITH n AS (SELECT v.id, v.likes_count, v.updated_at, (SELECT count(*) FROM video_likes l WHERE l.video_id = v.id) AS c
            FROM videos v)

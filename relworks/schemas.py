@@ -36,6 +36,7 @@ CHANNEL_SUBSCRIPTIONS = struct_of(("user_id", L), ("channel_id", L), ("created_a
 VIDEO_CATEGORIES = struct_of(("id", L), ("category_name", S), ("created_at", TS), ("updated_at", TS),
                            ("is_deleted", B))
 VIDEO_CATEGORIES_RELATIONS = struct_of(("video_id", L), ("category_id", L))
+COMMENT_LIKES = struct_of(("user_id", L), ("comment_id", L), ("is_dislike", B))
 LIKE_REQUESTS = struct_of(("seq", L), ("user_id", L), ("video_id", L), ("is_dislike", B), ("client", S),
                         ("requested_at", TS))
 FRIEND_REQUESTS = struct_of(("initiator_user_id", L), ("target_user_id", L), ("status", S),
@@ -52,6 +53,7 @@ TABLES: dict[str, T.StructType] = {
     "channel_subscriptions": CHANNEL_SUBSCRIPTIONS,
     "video_categories": VIDEO_CATEGORIES,
     "video_categories_relations": VIDEO_CATEGORIES_RELATIONS,
+    "comment_likes": COMMENT_LIKES,
     "like_requests": LIKE_REQUESTS,
     "friend_requests": FRIEND_REQUESTS,
     "messages": MESSAGES,

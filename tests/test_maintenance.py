@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relworks.operators.changes import Reference, cascade_delete, upsert, validate_mapping
-from relworks.plans import audit, maintenance
+from relworks.plans import accounts, audit, maintenance
 from tests.oracle import assert_same
 
 CASES = [
@@ -12,6 +12,8 @@ CASES = [
     (maintenance.normalize_emails, maintenance.NORMALIZE_EMAILS_SQL),
     (maintenance.move_deleted_users, maintenance.MOVE_DELETED_USERS_SQL),
     (maintenance.cascade_delete_users, maintenance.CASCADE_DELETE_USERS_SQL),
+    (maintenance.purge_deleted_content, maintenance.PURGE_DELETED_CONTENT_SQL),
+    (accounts.merge_duplicate_accounts, accounts.MERGE_DUPLICATE_ACCOUNTS_SQL),
     (maintenance.recompute_likes_count, maintenance.RECOMPUTE_LIKES_COUNT_SQL),
     (maintenance.likes_count_drift, maintenance.LIKES_COUNT_DRIFT_SQL),
     (audit.audit_log_batch, audit.AUDIT_LOG_BATCH_SQL),
@@ -48,7 +50,7 @@ def test_move_conserves_rows_and_refuses_collision(spark, odd, scratch):
 
 def test_cascade_diamond_and_no_orphans(spark, sf01, scratch):
     maintenance.cascade_delete_users(spark, sf01, out_dir=scratch)
-    t = {n: spark.read.parquet(os.path.join(scratch, n)) for n in ("users", "channels", "videos", "video_likes")}
+    t = {n: spark.read.parquet(os.path.join(scratch, n, "fate=left")) for n in ("users", "channels", "videos", "video_likes")}
     deleted = spark.read.parquet(os.path.join(sf01, "users.parquet")).where("is_deleted")
     assert t["users"].join(deleted, "id", "left_semi").count() == 0
     gone_videos = spark.read.parquet(os.path.join(sf01, "videos.parquet")).join(t["videos"], "id", "left_anti")
@@ -62,10 +64,46 @@ def test_cascade_small_diamond(spark):
     likes = spark.createDataFrame([(2, 100), (1, 200), (2, 200), (2, 300)], "user_id long, video_id long")
     refs = [Reference("channels", "user_id", "users"), Reference("videos", "channel_id", "channels"),
             Reference("likes", "user_id", "users"), Reference("likes", "video_id", "videos")]
-    out = cascade_delete({"users": users, "channels": channels, "videos": videos, "likes": likes}, refs, "users",
-                         F.col("is_deleted"))
-    assert sorted(r.id for r in out["videos"].collect()) == [200, 300]
-    assert sorted((r.user_id, r.video_id) for r in out["likes"].collect()) == [(2, 200), (2, 300)]
+    out = cascade_delete({"users": users, "channels": channels, "videos": videos, "likes": likes}, refs,
+                         {"users": F.col("is_deleted"), "videos": F.col("id") == 300}, lambda name, df: df.checkpoint())
+    assert {r.id: r.fate for r in out["videos"].collect()} == {100: "cascaded", 200: "left", 300: "flagged"}
+    assert {(r.user_id, r.video_id): r.fate for r in out["likes"].collect()} == {
+        (2, 100): "cascaded", (1, 200): "cascaded", (2, 200): "left", (2, 300): "cascaded"}
+
+
+def written_tables(spark, source, names, target, fates):
+    """The tables that a job wrote, laid out as the next run's input."""
+    for name in names:
+        rows = spark.read.parquet(os.path.join(source, name)).where(F.col("fate").isin(fates)).drop("fate")
+        rows.write.parquet(os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+def test_a_second_purge_removes_nothing(spark, odd, scratch):
+    first = maintenance.purge_deleted_content(spark, odd, scratch + "/a").collect()
+    assert sum(r.flagged for r in first) and sum(r.cascaded for r in first)
+    base = written_tables(spark, scratch + "/a", [r.table_name for r in first], scratch + "/b", ["left"])
+    again = maintenance.purge_deleted_content(spark, base, scratch + "/c").collect()
+    assert {r.table_name: (r.rows_before, r.rows_left) for r in again} == {r.table_name: (r.rows_left, r.rows_left) for r in first}
+
+
+def test_a_second_merge_changes_nothing(spark, sf01, scratch):
+    first = accounts.merge_duplicate_accounts(spark, sf01, scratch + "/a").collect()
+    assert sum(r.dropped for r in first) == spark.read.parquet(scratch + "/a/dropped").count() > 0
+    base = written_tables(spark, scratch + "/a", [r.table_name for r in first], scratch + "/b", ["left", "rewritten"])
+    again = accounts.merge_duplicate_accounts(spark, base, scratch + "/c").collect()
+    assert {r.table_name: tuple(r)[1:] for r in again} == {r.table_name: (r.rows_left, 0, 0, r.rows_left) for r in first}
+
+
+def test_merged_rows_of_one_account(spark):
+    users = spark.createDataFrame([(1, "A@x"), (2, " a@X"), (3, " "), (4, ""), (5, None), (6, "a@x\t"), (7, "b@x")], "id long, email string")
+    shared = accounts.shared_accounts(users)
+    assert sorted(map(tuple, shared.collect())) == [(1, 1), (2, 1), (6, 1)]
+    likes = spark.createDataFrame([(2, 10), (6, 10), (2, 10), (6, 11), (7, 10), (None, 10), (1, 12), (2, 12), (2, None)], "user_id long, video_id long")
+    got = accounts.merge_rows(likes, ["user_id"], shared, ["video_id"]).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (1, 10, "rewritten"), (6, 10, "dropped"), (1, 10, "rewritten"), (1, 11, "rewritten"), (7, 10, "left"), (None, 10, "left"),
+        (1, 12, "left"), (2, 12, "dropped"), (1, None, "rewritten")]))
 
 
 def test_mapping_swap_and_collisions(spark):

@@ -55,8 +55,8 @@ def model(spark):
 def test_cascade_delete_user_one(model):
     refs = MODEL_REFERENCES + [Reference("comment_likes", "user_id", "users"),
                                Reference("comment_likes", "comment_id", "video_comments")]
-    left = cascade_delete(model, refs, "users", F.col("id") == 1)
-    counts = {name: df.count() for name, df in left.items()}
+    marked = cascade_delete(model, refs, {"users": F.col("id") == 1}, lambda name, df: df.checkpoint())
+    counts = {name: df.where("fate = 'left'").count() for name, df in marked.items()}
     assert counts == {"users": 9, "user_data": 9, "channels": 9, "videos": 45, "video_likes": 45,
                       "video_comments": 45, "comment_likes": 45, "video_categories_relations": 45,
                       "channel_subscriptions": 17, "video_categories": 10}

@@ -153,7 +153,8 @@ def test_cascade_delete(spark, deleted, channel_owner, video_channel, like_pairs
     }
     refs = [Reference("channels", "user_id", "users"), Reference("videos", "channel_id", "channels"),
             Reference("likes", "user_id", "users"), Reference("likes", "video_id", "videos")]
-    left = cascade_delete(tables, refs, "users", F.col("is_deleted"), checkpoint=False)
+    marked = cascade_delete(tables, refs, {"users": F.col("is_deleted")}, lambda name, df: df)
+    left = {name: df.where("fate = 'left'") for name, df in marked.items()}
     gone_users = {u for u, d in users if d}
     gone_channels = {c for c, o in channels if o in gone_users}
     gone_videos = {v for v, c in videos if c in gone_channels}
