@@ -171,8 +171,8 @@ def dedupe_like_requests(spark: SparkSession, base: str) -> DataFrame:
     return first.select("user_id", "video_id", "first.*").select(*REQUEST_COLUMNS)
 
 
-def late_requests(requests: DataFrame, bucket_width: int | None = None) -> DataFrame:
-    """Requests whose time is earlier than the latest time among requests with lower seq.
+def with_latest_before(requests: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """Distinct requests with ``latest_before``, the latest time among requests with lower seq.
 
     A running maximum in seq order without a single-task window: requests are cut into
     seq buckets as wide as the square root of the range of seq, so that neither the rows of a
@@ -182,19 +182,21 @@ def late_requests(requests: DataFrame, bucket_width: int | None = None) -> DataF
     if bucket_width is None:
         span = requests.agg(F.max("seq") - F.min("seq")).first()[0] or 0
         bucket_width = max(1 << 12, math.isqrt(span))
-    reqs = distinct_requests(requests).select("seq", "requested_at")
-    bucketed = reqs.withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_width)))
+    bucketed = distinct_requests(requests).withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_width)))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max("requested_at").alias("_bmax"))
     before = per_bucket.select("_bucket", F.max("_bmax").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix"))
     inside = F.max("requested_at").over(
         Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
-    j = bucketed.withColumn("_inside", inside).join(before, "_bucket")
-    prior = F.greatest("_prefix", "_inside")
-    return (j.withColumn("_prior", prior)
-             .where(F.col("requested_at") < F.col("_prior"))
-             .select("seq", "requested_at",
-                     F.timestamp_diff("SECOND", F.col("requested_at"), F.col("_prior")).cast("bigint").alias("lag_seconds")))
+    return (bucketed.withColumn("_inside", inside).join(before, "_bucket")
+                    .select(*requests.columns, F.greatest("_prefix", "_inside").alias("latest_before")))
+
+
+def late_requests(requests: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """Requests whose time is earlier than the latest time among requests with lower seq."""
+    lag = F.timestamp_diff("SECOND", F.col("requested_at"), F.col("latest_before")).cast("bigint")
+    return (with_latest_before(requests.select("seq", "requested_at"), bucket_width)
+            .where(F.col("requested_at") < F.col("latest_before")).select("seq", "requested_at", lag.alias("lag_seconds")))
 
 
 def late_like_requests(spark: SparkSession, base: str) -> DataFrame:

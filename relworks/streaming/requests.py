@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relworks import schemas
-from relworks.functions.dates import utc_instant, wall_clock
-from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_requests, outcomes
+from relworks.functions.dates import ntz, utc_instant
+from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_requests, outcomes, with_latest_before
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
 from relworks.sources.tables import read_table
@@ -17,6 +20,9 @@ from relworks.streaming.common import latest_per_key, run_available, stream_tabl
 
 ARCHIVE_SCHEMA = T.StructType([*schemas.LIKE_REQUESTS.fields, T.StructField("batch_id", T.LongType()),
                                T.StructField("request_date", T.DateType())])
+ARRIVED_SCHEMA = schemas.struct_of(("seq", schemas.L), ("video_id", schemas.L), ("requested_at", schemas.TS))
+WINDOW_SCHEMA = schemas.struct_of(("window_start", schemas.TS), ("video_id", schemas.L), ("requests", schemas.L), ("batch_id", schemas.L))
+LATEST_SCHEMA = schemas.struct_of(("latest", schemas.TS), ("batch_id", schemas.L))
 
 
 def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -54,47 +60,59 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
     return archived.select(*REQUEST_COLUMNS, "request_date")
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still held in the aggregation's state (not yet final), read through the
-    state data source: (w, video_id, requests); None if the stream has had no data yet."""
-    operators = (spark.read.format("state-metadata").load(checkpoint)
-                      .where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect())
-    if not operators:
-        return None
-    state = spark.read.format("statestore").option("operatorId", operators[0][0]).load(checkpoint)
-    return state.select(F.col("key.window").alias("w"), F.col("key.video_id").alias("video_id"),
-                        F.col("value.count").alias("requests"))
-
-
 def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int = 31,
                                  out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests per video per hour of request time, accepting rows up to ``late_days`` late.
 
-    The watermark trails the latest request time by ``late_days``; rows older than it are
-    dropped and state for replays and windows behind it is evicted. In append mode each
-    window is written to the sink once, when the watermark passes it and it can no longer
-    change. Windows still open when the stream stops are read from the aggregation's state,
-    so the returned counts are complete: closed windows from the sink plus open ones.
+    A row is dropped when it is more than ``late_days`` older than the latest request before it in
+    seq order, in its own micro-batch or an earlier one. The stream's state only recognises
+    replays, within the same horizon. Each micro-batch writes its counts per window; windows that
+    no later row can change are then summed and written to ``closed_windows`` once. Every output
+    has its own ``batch_id=N`` folder, which a retried micro-batch replaces. Returns the closed
+    windows and those still open.
     """
     out_dir = out_dir or run_dir(spark, "hourly_video_requests_stream")
-    checkpoint = f"{out_dir}/_checkpoint"
-    reqs = (stream_table(spark, base, "like_requests", max_files_per_trigger)
-            .withColumn("event_time", utc_instant("requested_at"))
-            .withWatermark("event_time", f"{late_days} days")
-            .dropDuplicates(["seq", "event_time"])
-            .where(F.col("video_id").isNotNull()))
-    counts = (reqs.groupBy(F.window("event_time", "1 hour").alias("w"), "video_id")
-                  .agg(F.count(F.lit(1)).alias("requests")))
-    closed_at = f"{out_dir}/closed_windows"
-    writer = (counts.select(wall_clock("w.start").alias("window_start"), "video_id", "requests")
-                    .writeStream.format("parquet").option("path", closed_at).outputMode("append"))
-    run_available(writer, checkpoint)
-    closed = spark.read.schema("window_start timestamp_ntz, video_id long, requests long").parquet(closed_at)
-    still_open = open_windows(spark, checkpoint)
-    if still_open is not None:
-        closed = closed.unionByName(still_open.select(wall_clock("w.start").alias("window_start"), "video_id",
-                                                      "requests"))
-    return closed
+    counts_at, closed_at, latest_at = (f"{out_dir}/{name}" for name in ("counts", "closed_windows", "latest"))
+    horizon = F.make_dt_interval(F.lit(late_days))
+
+    def latest_until(batch_id: int) -> dt.datetime | None:
+        """The latest request time in micro-batches before ``batch_id``."""
+        seen = read_if_exists(spark, latest_at, LATEST_SCHEMA)
+        return None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+
+    def is_closed(latest: dt.datetime | None) -> Column:
+        return F.lit(False) if latest is None else F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= ntz(latest) - horizon
+
+    def summed(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("window_start", "video_id").agg(F.sum("requests").alias("requests"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*ARRIVED_SCHEMA.fieldNames()), f"{out_dir}/arrived", batch_id)
+        arrived = read_back(spark, f"{out_dir}/arrived/batch_id={batch_id}", ARRIVED_SCHEMA)
+        newest = arrived.agg(F.max("requested_at")).first()[0]
+        if newest is None:
+            return
+        before = latest_until(batch_id)
+        latest = newest if before is None else max(before, newest)
+        limit = F.greatest("latest_before", F.lit(None).cast("timestamp_ntz") if before is None else ntz(before)) - horizon
+        kept = with_latest_before(arrived).where(F.col("video_id").isNotNull() & F.coalesce(F.col("requested_at") >= limit, F.lit(True)))
+        write_batch(kept.groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"), "video_id")
+                        .agg(F.count(F.lit(1)).alias("requests")).sortWithinPartitions("window_start"), counts_at, batch_id)
+        counts = read_back(spark, counts_at, WINDOW_SCHEMA).where(F.col("batch_id") <= batch_id)
+        write_batch(summed(counts.where(is_closed(latest) & ~is_closed(before))), closed_at, batch_id)
+        write_batch(spark.createDataFrame([(latest,)], "latest timestamp_ntz"), latest_at, batch_id)
+
+    requests = (stream_table(spark, base, "like_requests", max_files_per_trigger)
+                .withColumn("event_time", utc_instant("requested_at"))
+                # A second more than the horizon: the watermark itself drops rows that are exactly as old.
+                .withWatermark("event_time", f"{late_days * 86400 + 1} seconds")
+                .dropDuplicates(["seq", "event_time"]))
+    run_available(requests.writeStream.foreachBatch(count), f"{out_dir}/_checkpoint")
+    counts = read_if_exists(spark, counts_at, WINDOW_SCHEMA)
+    if counts is None:
+        return spark.createDataFrame([], WINDOW_SCHEMA).drop("batch_id")
+    still_open = summed(counts.where(~is_closed(latest_until(sys.maxsize))))
+    return read_back(spark, closed_at, WINDOW_SCHEMA).drop("batch_id").unionByName(still_open)
 
 
 def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = None,

@@ -1,11 +1,13 @@
 """Every stream, run to the end, equals its batch statement; split into several files and
 stopped half way, a restart from the checkpoint still gives the same final result."""
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 
+from relworks import schemas
 from relworks.plans import audit, feeds, reactions, social
 from relworks.streaming import audit as audit_stream
 from relworks.streaming import feeds as feed_stream
@@ -63,6 +65,39 @@ def test_stream_restart(spark, odd, scratch, table, job, sql):
     assert spark_rows(final) == sql_rows(odd, sql)
 
 
+def test_lateness_is_judged_row_by_row(spark, scratch):
+    """Rows 31 days late count, later ones don't, in the same micro-batch and in a later one; a micro-batch
+    that fails between its last write and its commit is repeated without losing or doubling rows."""
+    day = dt.datetime(2024, 3, 1, 10)
+    late, too_late = day - dt.timedelta(days=31), day - dt.timedelta(days=31, seconds=1)
+    files = [[(1, 7, too_late), (2, 7, day), (3, 7, late), (4, 7, too_late), (2, 7, day)],
+             [(5, 8, late), (6, 8, too_late), (7, None, day + dt.timedelta(days=60)), (3, 7, late)],
+             [(8, 8, day), (9, 8, day + dt.timedelta(days=60))]]
+    target, out = f"{scratch}/like_requests.parquet", f"{scratch}/out"
+    os.makedirs(target)
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame([(s, 1, v, None, "web", t) for s, v, t in rows], schemas.LIKE_REQUESTS)
+        df.coalesce(1).write.parquet(f"{scratch}/{i}")
+        [written] = glob.glob(f"{scratch}/{i}/part-*.parquet")
+        os.utime(written, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.link(written, f"{target}/{i}.parquet")
+    write = request_streams.write_batch
+
+    def fail_once(df, location, batch_id):
+        write(df, location, batch_id)
+        if location.endswith("latest") and batch_id == 1:
+            raise RuntimeError("lost between write and commit")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(request_streams, "write_batch", fail_once)
+        with pytest.raises(Exception, match="lost between write and commit"):
+            request_streams.hourly_video_requests_stream(spark, scratch, out_dir=out, max_files_per_trigger=1)
+    got = request_streams.hourly_video_requests_stream(spark, scratch, out_dir=out, max_files_per_trigger=1)
+    hour = late.replace(minute=0)
+    assert sorted(map(tuple, got.collect())) == sorted([
+        (too_late.replace(minute=0, second=0), 7, 1), (hour, 7, 1), (day, 7, 1), (hour, 8, 1), (day + dt.timedelta(days=60), 8, 1)])
+
+
 def test_audit_stream_matches_batch_rows(spark, sf01, scratch):
     got = audit_stream.audit_log_stream(spark, sf01, out_dir=os.path.join(scratch, "out"))
     assert got.where("added_at IS NULL").count() == 0
