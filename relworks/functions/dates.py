@@ -39,12 +39,6 @@ def utc_instant(ts: str | Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def wall_clock(instant: str | Column) -> Column:
-    """The zone-less UTC wall clock of a zoned instant (the inverse of ``utc_instant``)."""
-    seconds = F.unix_seconds(_col(instant)).cast("decimal(18,6)")
-    return F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-
-
 def completed_years(birthday: str | Column, as_of: str | Column) -> Column:
     """Whole years from ``birthday`` to ``as_of``: the year difference, less one when the
     (month, day) of ``as_of`` comes before that of the birthday. A 29 February birthday

@@ -74,14 +74,3 @@ def filter_regex(df: DataFrame, c: str | Column, pattern: str, ignore_case: bool
     """Rows whose text matches ``pattern`` (Java regex)."""
     col = F.col(c) if isinstance(c, str) else c
     return df.where(col.rlike(("(?i)" if ignore_case else "") + pattern))
-
-
-def delete_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Remove rows where ``condition`` is true; a NULL condition keeps the row."""
-    return df.where(~F.coalesce(condition, F.lit(False)))
-
-
-def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
-    """Conditional update that may read old values; all assignments see the old row."""
-    cond = F.coalesce(condition, F.lit(False))
-    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
