@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relworks import schemas
+from relworks.sources.sinks import read_if_exists
 from relworks.sources.tables import table_path
 
+COMPACT_EVERY = 20
+
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of Parquet files, with its declared schema.
@@ -51,3 +55,21 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str = "batch_id") ->
     return (df.join(newest, keys)
               .where(F.col(version) == F.col("_latest"))
               .drop("_latest"))
+
+
+def publish(df: DataFrame, location: str, batch_id: int, keys: list[str]) -> None:
+    """Write the rows that a micro-batch changed; every ``COMPACT_EVERY`` micro-batches also write the
+    whole current table, so that readers never go through the stream's history."""
+    write_batch(df, f"{location}/changed", batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch(current_rows(df.sparkSession, location, keys, batch_id).drop("batch_id"), f"{location}/whole", batch_id)
+
+
+def current_rows(spark: SparkSession, location: str, keys: list[str], until: int = sys.maxsize) -> DataFrame:
+    """The current table of a published output: the last whole one with all later changes."""
+    changed = spark.read.parquet(f"{location}/changed").where(F.col("batch_id") <= until)
+    whole = read_if_exists(spark, f"{location}/whole")
+    start = None if whole is None else whole.where(F.col("batch_id") < until).agg(F.max("batch_id")).first()[0]
+    if start is not None:
+        changed = changed.where(F.col("batch_id") > start).unionByName(whole.where(F.col("batch_id") == start))
+    return latest_per_key(changed, keys)

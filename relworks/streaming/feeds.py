@@ -10,7 +10,7 @@ from relworks.plans.feeds import active_subscriptions, channel_videos, newest_fi
 from relworks.session import run_dir
 from relworks.sources.sinks import read_if_exists
 from relworks.sources.tables import read_table
-from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from relworks.streaming.common import current_rows, publish, run_available, stream_table, write_batch
 
 FEED_COLUMNS = ["user_id", "rank", "video_id", "video_name", "channel_name", "created_at"]
 HEAD_COLUMNS = ["channel_id", "video_id", "video_name", "channel_name", "created_at"]
@@ -42,8 +42,8 @@ def subscription_feed_stream(spark: SparkSession, base: str, limit: int = 10, ou
     subscribers' feeds are rebuilt from the current heads of all channels they follow and
     published to the micro-batch's own folder. Everything runs as DataFrame operations in
     ``foreachBatch``; a retried micro-batch rewrites its own folders from the same previous
-    version, so it neither loses nor repeats anything. A user's feed is the newest folder
-    that holds it.
+    version, so it neither loses nor repeats anything. A user's feed is the newest
+    one published.
     """
     out_dir = out_dir or run_dir(spark, "subscription_feed_stream")
     subs = active_subscriptions(read_table(spark, base, "channel_subscriptions"))
@@ -62,8 +62,8 @@ def subscription_feed_stream(spark: SparkSession, base: str, limit: int = 10, ou
         users = subs.join(entered, "channel_id", "left_semi").select("user_id").distinct()
         candidates = subs.join(users, "user_id", "left_semi").join(current, "channel_id")
         feeds = top_n_per_group(candidates, ["user_id"], newest_first(), limit)
-        write_batch(feeds.select(*FEED_COLUMNS), feed_at, batch_id)
+        publish(feeds.select(*FEED_COLUMNS), feed_at, batch_id, ["user_id"])
 
     videos = stream_table(spark, base, "videos", max_files_per_trigger)
     run_available(videos.writeStream.foreachBatch(advance), f"{out_dir}/_checkpoint")
-    return latest_per_key(spark.read.parquet(feed_at), ["user_id"]).select(*FEED_COLUMNS)
+    return current_rows(spark, feed_at, ["user_id"]).select(*FEED_COLUMNS)

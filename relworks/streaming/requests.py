@@ -15,7 +15,7 @@ from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_r
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
 from relworks.sources.tables import read_table
-from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from relworks.streaming.common import current_rows, publish, run_available, stream_table, write_batch
 
 
 ARCHIVE_SCHEMA = T.StructType([*schemas.LIKE_REQUESTS.fields, T.StructField("batch_id", T.LongType()),
@@ -143,17 +143,17 @@ def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = No
         reqs = reqs.dropDuplicates(["user_id", "video_id"])
     counts = reqs.groupBy("video_id").agg(F.count(F.lit(1)).alias("reactions"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{out_dir}/counts", batch_id))
+        lambda df, batch_id: publish(df, f"{out_dir}/counts", batch_id, ["video_id"]))
     run_available(writer, f"{out_dir}/_checkpoint")
-    return latest_per_key(spark.read.parquet(f"{out_dir}/counts"), ["video_id"]).select("video_id", "reactions")
+    return current_rows(spark, f"{out_dir}/counts", ["video_id"]).select("video_id", "reactions")
 
 
 def like_outcomes_stream(spark: SparkSession, base: str, out_dir: str | None = None,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply requests as they arrive, giving each the outcome the batch job would.
 
-    Each micro-batch is judged against the stored reactions plus every reaction accepted by
-    earlier micro-batches; its outcomes and accepted reactions go to ``batch_id=N`` folders
+    Each micro-batch is judged against the stored reactions of its own pairs, those accepted by
+    earlier micro-batches included; its outcomes and accepted reactions go to ``batch_id=N`` folders
     that a retried batch overwrites, so no request is lost or applied twice. The stored
     reactions after the stream are the static table plus the ``accepted`` folder.
     """
@@ -162,12 +162,15 @@ def like_outcomes_stream(spark: SparkSession, base: str, out_dir: str | None = N
     accepted_at, outcomes_at = f"{out_dir}/accepted", f"{out_dir}/outcomes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/arrived", batch_id)
+        arrived = read_back(spark, f"{out_dir}/arrived/batch_id={batch_id}", schemas.LIKE_REQUESTS)
         earlier = read_if_exists(spark, accepted_at)
         current = likes.select("user_id", "video_id", "is_dislike")
         if earlier is not None:
             current = current.unionByName(earlier.where(F.col("batch_id") < batch_id)
                                                  .select("user_id", "video_id", "is_dislike"))
-        write_batch(outcomes(batch, current, users, videos), outcomes_at, batch_id)
+        current = current.join(arrived.select("user_id", "video_id").distinct(), ["user_id", "video_id"], "left_semi")
+        write_batch(outcomes(arrived, current, users, videos), outcomes_at, batch_id)
         judged = read_back(spark, f"{outcomes_at}/batch_id={batch_id}", OUTCOME_SCHEMA)
         write_batch(judged.where(F.col("outcome") == "ok")
                           .select("user_id", "video_id", F.coalesce("is_dislike", F.lit(False)).alias("is_dislike")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from relworks.plans.social import friendships
 from relworks.session import run_dir
 from relworks.sources.tables import read_table
-from relworks.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from relworks.streaming.common import current_rows, publish, run_available, stream_table, write_batch
 
 PAIR_SCHEMA = "user_id long, friend_id long, messages long"
 
@@ -43,10 +43,9 @@ def top_friend_stream(spark: SparkSession, base: str, out_dir: str | None = None
                   .agg(F.max(F.struct(F.col("messages"), (-F.col("friend_id")).alias("neg_friend"))).alias("b"))
                   .select("user_id", (-F.col("b.neg_friend")).alias("friend_id"), F.col("b.messages").alias("messages")))
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.join(names, "friend_id", "left").select("user_id", "friend_id", "messages",
-                                                                    "friend_username"), top_at, batch_id)
+    def name_friends(changed: DataFrame, batch_id: int) -> None:
+        publish(changed.join(names, "friend_id", "left").select("user_id", "friend_id", "messages", "friend_username"),
+                top_at, batch_id, ["user_id"])
 
-    run_available(best.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/_checkpoint")
-    return latest_per_key(spark.read.parquet(top_at), ["user_id"]).select("user_id", "friend_id", "messages",
-                                                                            "friend_username")
+    run_available(best.writeStream.outputMode("update").foreachBatch(name_friends), f"{out_dir}/_checkpoint")
+    return current_rows(spark, top_at, ["user_id"]).select("user_id", "friend_id", "messages", "friend_username")

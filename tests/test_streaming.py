@@ -10,6 +10,7 @@ import pytest
 from relworks import schemas
 from relworks.plans import audit, feeds, reactions, social
 from relworks.streaming import audit as audit_stream
+from relworks.streaming import common
 from relworks.streaming import feeds as feed_stream
 from relworks.streaming import requests as request_streams
 from relworks.streaming import social as social_stream
@@ -49,7 +50,8 @@ def test_stream_equals_batch(spark, sf01, scratch, table, job, sql):
 
 
 @pytest.mark.parametrize("table,job,sql", CASES, ids=[c[1].__name__ for c in CASES])
-def test_stream_restart(spark, odd, scratch, table, job, sql):
+def test_stream_restart(spark, odd, scratch, monkeypatch, table, job, sql):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
     base = os.path.join(scratch, "in")
     order = {"like_requests": "seq", "videos": "id", "messages": "id"}[table]
     files = split_copy(spark, odd, base, table, 4, order)
