@@ -95,20 +95,17 @@ def walk_to_root(pointers: DataFrame, allow_cycles: bool = False) -> DataFrame:
     rows would take runs in a circle: an error, or with ``allow_cycles`` a NULL root and depth.
     """
     checkpoint_root(pointers.sparkSession)
-    state = pointers.select(
-        "id",
-        F.col("parent").alias("ptr"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
-        F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
-        F.col("parent").isNull().alias("done"),
-    ).checkpoint(eager=True)
-    for _ in range(state.count().bit_length() + 2):
-        pending = state.where(~F.col("done"))
+    top = F.col("parent").isNull()
+    start = pointers.select("id", F.col("parent").alias("ptr"), F.when(top, 0).otherwise(1).cast("bigint").alias("dist"),
+                            F.when(top, F.col("id")).alias("root"), top.alias("done")).checkpoint(eager=True)
+    # Rows that are done stay where the round that settled them wrote them; only pending ones go on.
+    settled, pending = start.where("done"), start.where("NOT done")
+    for _ in range(start.count().bit_length() + 2):
         if pending.isEmpty():
             break
-        target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
-                              F.col("root").alias("t_root"), F.col("done").alias("t_done"),
-                              F.lit(True).alias("found"))
+        target = settled.unionByName(pending).select(
+            F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
+            F.col("root").alias("t_root"), F.col("done").alias("t_done"), F.lit(True).alias("found"))
         j = pending.join(target, "ptr", "left")
         missing = F.col("found").isNull()
         stepped = j.select(
@@ -117,9 +114,9 @@ def walk_to_root(pointers: DataFrame, allow_cycles: bool = False) -> DataFrame:
             F.when(missing, F.col("dist")).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
             F.when(missing, F.lit(None)).when(F.col("t_done"), F.col("t_root")).alias("root"),
             (missing | F.col("t_done")).alias("done"),
-        )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint(eager=True)
+        ).checkpoint(eager=True)
+        settled, pending = settled.unionByName(stepped.where("done")), stepped.where("NOT done")
     else:
         if not allow_cycles:
             raise RuntimeError("parent pointers form a cycle")
-    return state.select("id", "root", F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
+    return settled.unionByName(pending).select("id", "root", F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))

@@ -2,13 +2,14 @@
 
 Every table is read with its declared schema (a stored type that differs fails the load
 instead of being coerced). Each row gets an outcome, the first rule it breaks or 'ok';
-accepted rows are written unchanged to the table's new location and rejects, with all
-columns and a ``reason``, to a quarantine beside it.
+rows are written unchanged to the table's new location, partitioned by outcome, and rejects also,
+with all columns and a ``reason``, to a quarantine beside it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,30 +135,24 @@ def bridge_outcomes(rows: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataF
         *[f"_miss{i}" for i in range(len(refs))])
 
 
-def write_split(df: DataFrame, out_dir: str, table: str) -> tuple[str, str]:
-    """Write accepted rows (declared schema) and rejects (all columns plus reason).
+def write_tagged(df: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """Write the rows of one table with their ``outcome`` and return them as written.
 
-    The tagged rows are persisted (memory, spilling to disk) so the rules and their joins
-    run once for both writes; a lost block is simply recomputed from the same snapshot.
+    All rows go once to ``{out_dir}/{table}``, partitioned by outcome, so the rules run once; the
+    partition ``outcome=ok`` is the loaded table. The rejects are then copied from there, with all
+    columns and a ``reason``, to ``{out_dir}/{table}_rejects``.
     """
-    tagged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, rejects = split(tagged)
-        accepted_at, rejects_at = f"{out_dir}/{table}", f"{out_dir}/{table}_rejects"
-        write_snapshot(valid, accepted_at, schemas.TABLES[table])
-        write_snapshot(rejects, rejects_at)
-    finally:
-        tagged.unpersist()
-    return accepted_at, rejects_at
+    rows = df.select(*schemas.TABLES[table].fieldNames(), "outcome")
+    location = write_snapshot(rows, f"{out_dir}/{table}", partition_by=["outcome"])
+    written = read_back(df.sparkSession, location, rows.schema)
+    write_snapshot(split(written)[1], f"{location}_rejects")
+    return written
 
 
 def _ingest(spark: SparkSession, outcomes: DataFrame, table: str, key: str, out_key: str,
             out_dir: str | None) -> DataFrame:
-    out_dir = out_dir or run_dir(spark, f"ingest_{table}")
-    accepted_at, rejects_at = write_split(outcomes, out_dir, table)
-    accepted = read_back(spark, accepted_at).select(F.col(key).alias(out_key), F.lit("ok").alias("outcome"))
-    rejected = read_back(spark, rejects_at).select(F.col(key).alias(out_key), F.col("reason").alias("outcome"))
-    return accepted.unionByName(rejected)
+    written = write_tagged(outcomes, out_dir or run_dir(spark, f"ingest_{table}"), table)
+    return written.select(F.col(key).alias(out_key), "outcome")
 
 
 def ingest_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -218,20 +213,17 @@ def load_video_hosting_tables(spark: SparkSession, base: str, out_dir: str | Non
     """Entry job: validate and write every table of the model, quarantining rejects.
 
     Returns one row per table with rows read, accepted and rejected, counted from the input
-    and from what was written (Parquet row counts come from file footers).
+    and from what was written (only file footers are read for this).
     """
     out_dir = out_dir or run_dir(spark, "load_video_hosting_tables")
     tagged = model_outcomes(spark, base)
-    written = run_concurrently([lambda n=name, df=df: write_split(df, out_dir, n) for name, df in tagged.items()])
+    written = run_concurrently([lambda n=name, df=df: write_tagged(df, out_dir, n) for name, df in tagged.items()])
     parts = []
-    for name, (accepted_at, rejects_at) in zip(tagged, written):
-        for kind, df in (("read", read_table(spark, base, name)), ("accepted", read_back(spark, accepted_at)),
-                         ("rejected", read_back(spark, rejects_at))):
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(
+    for name, rows in zip(tagged, written):
+        kind = F.when(F.col("outcome") == "ok", "accepted").otherwise("rejected")
+        parts += [read_table(spark, base, name).select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")),
+                  rows.select(F.lit(name).alias("table_name"), kind.alias("kind"))]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
         *[F.count(F.when(F.col("kind") == k, 1)).alias(f"rows_{k}") for k in ("read", "accepted", "rejected")])
 
 

@@ -10,6 +10,8 @@ partitions, so training is distributed like any other aggregation.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from relworks.functions.dates import DEFAULT_AS_OF, completed_years, ntz
 from relworks.functions.text import text_key
 from relworks.plans.reactions import distinct_requests
+from relworks.session import checkpoint_root
 from relworks.sources.tables import read_tables
 
 FEATURES = ["user_rate", "video_rate", "user_n", "video_n", "is_m", "is_f", "no_gender", "age", "no_age",
@@ -37,29 +40,42 @@ def _rate(d: Column, n: Column, prior: Column) -> Column:
     return (d + F.lit(SMOOTHING) * prior) / (n + F.lit(SMOOTHING))
 
 
-def features(pairs: DataFrame, train: DataFrame, profiles: DataFrame, videos: DataFrame,
+class History(NamedTuple):
+    """How many reactions and dislikes each user and each video has, and the overall dislike rate."""
+
+    users: DataFrame
+    videos: DataFrame
+    prior: Column
+
+
+def history(train: DataFrame) -> History:
+    """The counts of ``train`` (user_id, video_id, label), kept so that fitting and scoring share them."""
+    checkpoint_root(train.sparkSession)
+    users, videos = (train.groupBy(f"{one}_id").agg(F.count(F.lit(1)).alias(f"_{one[0]}n"), F.sum("label").alias(f"_{one[0]}d"))
+                          .checkpoint(eager=True) for one in ("user", "video"))
+    return History(users, videos, users.agg(F.sum("_ud") / F.sum("_un")).scalar())
+
+
+def features(pairs: DataFrame, past: History, profiles: DataFrame, videos: DataFrame,
              as_of: str = DEFAULT_AS_OF, leave_one_out: bool = False) -> DataFrame:
     """Add the model's feature columns to ``pairs`` (user_id, video_id[, label]).
 
-    Rates come from ``train``; with ``leave_one_out`` each row's own label is taken out of
-    its user's and video's counts (the rows of ``pairs`` must then be rows of ``train``).
+    Rates come from ``past``; with ``leave_one_out`` each row's own label is taken out of
+    its user's and video's counts (the rows of ``pairs`` must then be those that ``past`` counts).
     """
-    prior = train.agg(F.avg("label")).scalar()
-    users = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_un"), F.sum("label").alias("_ud"))
-    vids = train.groupBy("video_id").agg(F.count(F.lit(1)).alias("_vn"), F.sum("label").alias("_vd"))
     own = F.col("label") if leave_one_out else F.lit(0.0)
     seen = F.lit(1.0) if leave_one_out else F.lit(0.0)
     prof = profiles.select("user_id", text_key("gender").alias("_g"),
                            completed_years("birthday", ntz(as_of)).alias("_age"))
     vinfo = videos.select(F.col("id").alias("video_id"), "viewcount", "video_length")
-    j = (pairs.join(users, "user_id", "left").join(vids, "video_id", "left")
+    j = (pairs.join(past.users, "user_id", "left").join(past.videos, "video_id", "left")
               .join(prof, "user_id", "left").join(vinfo, "video_id", "left"))
     un = F.coalesce(F.col("_un"), F.lit(0)) - seen
     vn = F.coalesce(F.col("_vn"), F.lit(0)) - seen
     return j.select(
         *pairs.columns,
-        _rate(F.coalesce(F.col("_ud"), F.lit(0.0)) - own, un, prior).alias("user_rate"),
-        _rate(F.coalesce(F.col("_vd"), F.lit(0.0)) - own, vn, prior).alias("video_rate"),
+        _rate(F.coalesce(F.col("_ud"), F.lit(0.0)) - own, un, past.prior).alias("user_rate"),
+        _rate(F.coalesce(F.col("_vd"), F.lit(0.0)) - own, vn, past.prior).alias("video_rate"),
         F.log1p(un).alias("user_n"),
         F.log1p(vn).alias("video_n"),
         (F.col("_g") == "m").cast("double").alias("is_m"),
@@ -92,10 +108,11 @@ def dislike_prediction(spark: SparkSession, base: str, threshold: float = 0.5,
     """Score every distinct request with a known (user, video): probability of a dislike and
     whether it passes ``threshold``. The model learns from all stored reactions."""
     likes, profiles, videos, requests = read_tables(spark, base, "video_likes", "user_data", "videos", "like_requests")
-    train = labelled(likes).checkpoint(eager=True)
-    model = fit(features(train, train, profiles, videos, as_of, leave_one_out=True))
+    train = labelled(likes)
+    past = history(train)
+    model = fit(features(train, past, profiles, videos, as_of, leave_one_out=True))
     reqs = (distinct_requests(requests).where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull())
                                       .select("seq", "user_id", "video_id"))
-    scored = score(model, features(reqs, train, profiles, videos, as_of))
+    scored = score(model, features(reqs, past, profiles, videos, as_of))
     return scored.select("seq", "user_id", "video_id", "p_dislike",
                          (F.col("p_dislike") >= threshold).alias("predicted_dislike"))

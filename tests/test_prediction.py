@@ -32,8 +32,9 @@ def test_learns_a_planted_signal(spark):
     data = prediction.labelled(likes)
     train = data.where(F.col("video_id") <= 20)
     held = data.where(F.col("video_id") > 20)
-    model = prediction.fit(prediction.features(train, train, profiles, videos, leave_one_out=True))
-    scored = prediction.score(model, prediction.features(held, train, profiles, videos)).collect()
+    past = prediction.history(train)
+    model = prediction.fit(prediction.features(train, past, profiles, videos, leave_one_out=True))
+    scored = prediction.score(model, prediction.features(held, past, profiles, videos)).collect()
     assert auc([(r.p_dislike, r.label) for r in scored]) > 0.85
 
 
@@ -44,9 +45,10 @@ def test_held_out_not_worse_than_overall_rate(spark):
     videos = spark.read.parquet(os.path.join(base, "videos.parquet"))
     data = prediction.labelled(likes).withColumn("_fold", F.xxhash64("user_id", "video_id") % 5 == 0)
     train, held = data.where(~F.col("_fold")).drop("_fold"), data.where(F.col("_fold")).drop("_fold")
-    model = prediction.fit(prediction.features(train, train, profiles, videos, leave_one_out=True))
+    past = prediction.history(train)
+    model = prediction.fit(prediction.features(train, past, profiles, videos, leave_one_out=True))
     scored = [(r.p_dislike, r.label) for r in
-              prediction.score(model, prediction.features(held, train, profiles, videos)).collect()]
+              prediction.score(model, prediction.features(held, past, profiles, videos)).collect()]
     prior = train.agg(F.avg("label")).first()[0]
     assert all(0.0 <= p <= 1.0 for p, _ in scored)
     assert log_loss(scored) <= log_loss([(prior, y) for _, y in scored]) + 0.01
