@@ -15,7 +15,7 @@ def vectors(n=150, seed=4):
     rows[40:70] = rows[3] * np.float32(2)
     rows[70:100] = rows[4] + rng.normal(size=(30, 6)).astype(np.float32) * 0.15
     out = [(i, r.tolist(), None, "x") for i, r in enumerate(rows)]
-    odd = [None, [0.0] * 6, [1.0, None, 0, 0, 0, 0], [float("nan")] + [1.0] * 5, [float("inf")] + [1.0] * 5]
+    odd = [None, [0.0] * 6, [1.0, None, 0.0, 0.0, 0.0, 0.0], [float("nan")] + [1.0] * 5, [float("inf")] + [1.0] * 5]
     return out + [(n + i, v, 1, "x") for i, v in enumerate(odd)]
 
 
