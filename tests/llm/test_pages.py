@@ -89,6 +89,20 @@ def test_distrust_spreads_to_who_links_to_blocked_hosts(spark):
     assert got[101].trust > 0 == got[101].distrust
 
 
+@pytest.mark.parametrize("size", [1, 1000])
+def test_hosts_are_judged_alike_at_any_size(spark, size):
+    bad = [(i, f"http://bad{i % 4}.net/es/{i}", '<a href="http://farm.org/">', "x", "y") for i in range(20)]
+    farm = [(100 + i, f"http://farm.org/{i}", "".join(f'<a href="http://bad{k}.net/">' for k in range(4)), "x", "y") for i in range(size)]
+    # A good host links to this one, which also links to a blocked host.
+    news = [(2000 + i, f"http://news.org/{i}", '<a href="http://bad0.net/">', "x", "y") for i in range(size)]
+    good = [(4000, "http://good.com/", '<a href="http://news.org/">', "x", "y")]
+    # One page in ten is blocked.
+    mixed = [(5000 + i, f"http://mixed.net/{'en' if i % 10 else 'es'}/", None, "x", "y") for i in range(10 * size)]
+    got = url_filter.judge_urls(spark.createDataFrame(bad + farm + news + good + mixed, SCHEMA))
+    verdicts = {(r.host, r.verdict) for r in got.where("rule IS NULL").select("host", "verdict").distinct().collect()}
+    assert verdicts == {("farm.org", "block"), ("news.org", "allow"), ("mixed.net", "allow")}
+
+
 def test_ranks_equal_a_plain_iteration(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": (3, 0), "b": (0, 1), "d": (0, 2)}
