@@ -46,7 +46,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links (a, b) between hosts: hyperlinks in ``html``, and both ways between each of
     these hosts and the domain above it, down to two labels."""
-    found = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?[a-z]+://([^"'/?#\s>]+)""")))).alias("b"))
+    found = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?(?:[a-z]+:)?//([^"'/?#\s>]+)""")))).alias("b"))
     hyper = found.select(F.col("host").alias("a"), F.translate("b", _UPPER, _LOWER).alias("b")).distinct()
     hosts = hyper.select("b").unionByName(pages.select(F.col("host").alias("b"))).distinct()
     labels = F.split("b", r"\.")

@@ -103,6 +103,12 @@ def test_hosts_are_judged_alike_at_any_size(spark, size):
     assert verdicts == {("farm.org", "block"), ("news.org", "allow"), ("mixed.net", "allow")}
 
 
+def test_links_with_and_without_a_scheme(spark):
+    html = '<a href="//A.org/x"> <a href=\'https://b.org\'> <a href=//c.org> <a href="/d.org//e.org"> <a href="f.org">'
+    links = url_filter.host_links(spark.createDataFrame([("g.org", html)], "host string, html string"))
+    assert {r.b for r in links.where("a = 'g.org'").collect()} == {"a.org", "b.org", "c.org"}
+
+
 def test_ranks_equal_a_plain_iteration(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": (3, 0), "b": (0, 1), "d": (0, 2)}
