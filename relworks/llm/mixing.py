@@ -132,15 +132,14 @@ def mix(docs: DataFrame, seed: int = 7, **how) -> DataFrame:
     row for each copy taken, ordered by shard and shuffled within each. ``how``: see ``plan_mix``.
 
     A document taken in part ends after its last taken word, and n_chars, if there is such a
-    column, is its new length. Rows with a null doc_id are left out; of rows that repeat a doc_id
-    each is taken as often as the most taken of them.
+    column, is its new length. Rows that repeat a doc_id or have none are rows like any other.
     """
-    sized = docs.select(F.col("doc_id").alias("id"), F.col("source").cast("string"), count_words(F.col("text")).alias("size"))
-    plan = (plan_mix(sized, seed=seed, **how).where("taken > 0 AND id IS NOT NULL")
-            .groupBy("id").agg(F.max_by(F.struct("size", "draws"), F.struct("taken", "size")).alias("plan")))
-    copies = docs.select("doc_id", F.struct("*").alias("row")).join(plan, F.col("doc_id") == F.col("id"))
-    copies = copies.select("row", F.col("plan.size").alias("size"), F.posexplode("plan.draws").alias("copy", "draw"))
-    copies = copies.withColumn("place", F.xxhash64(F.col("row")["doc_id"], "copy", F.lit(seed + 1)))
+    # Rows without a doc_id are told apart by their text; a null field leaves the hash of the others as it is.
+    own_id = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+    sized = docs.select(own_id.alias("id"), F.col("source").cast("string"), count_words(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    plan = plan_mix(sized, seed=seed, **how).where("taken > 0")
+    copies = plan.select("id", "row", "size", F.posexplode("draws").alias("copy", "draw"))
+    copies = copies.withColumn("place", F.xxhash64("id", "copy", F.lit(seed + 1)))
     text = F.when(F.col("draw.words") < F.col("size"), first_words(F.col("row")["text"], F.col("draw.words"))).otherwise(F.col("row")["text"])
     ordered = copies.withColumn("text", text).repartitionByRange("draw.shard", "place").sortWithinPartitions("draw.shard", "place")
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("draw.words") < F.col("size"), F.length("text").cast(dict(docs.dtypes).get("n_chars", "bigint")))}

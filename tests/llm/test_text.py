@@ -162,6 +162,13 @@ def test_mixed_documents_have_the_words_taken(docs):
     assert got == want
 
 
+def test_mix_takes_documents_without_and_with_repeated_ids(spark):
+    rows = [(None if i % 2 else i % 10, f"w{i} " * 9 + "end", "ab"[i % 3 == 0]) for i in range(60)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 1.5 * 600
+    assert {r.doc_id is None for r in mixed} == {True, False}
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([1000, 0, 37, 5000])
     leaves = mixing.split_quotas(quotas, 7, np.random.default_rng(1))
