@@ -151,13 +151,20 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat that id one stays. Rows with a null id all stay."""
-    groups = near_duplicates(docs, id_col, text_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"))
-    copies = docs.groupBy(F.col(id_col).alias("copied_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND copied_id IS NOT NULL")
-    kept = docs.join(gone, docs[id_col] == gone["gone_id"], "left_anti")
-    if copies.isEmpty():
-        return kept
-    copies = written(copies, "simhash")
-    return (kept.join(copies, kept[id_col] == copies["copied_id"], "left_anti")
-                .unionByName(kept.join(copies, kept[id_col] == copies["copied_id"], "left_semi").dropDuplicates([id_col])))
+    Different texts that share an id are different documents. Of rows that repeat both the id and
+    the fingerprint one stays. Rows with a null id all stay."""
+    marks = written(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("marked_id"), fingerprints(F.col(text_col)).alias("code")), "simhash")
+    codes = written(marks.groupBy("code").agg(F.min("marked_id").alias("first")), "simhash")
+    found = connected_components(written(linked_fingerprints(codes.select("code", F.col("code").alias("node"))), "simhash"))
+    best = (codes.join(found, F.col("code") == F.col("node"), "left").groupBy(F.coalesce("component", "code").alias("component"))
+                 .agg(F.min(F.struct(F.col("first").alias("marked_id"), "code")).alias("best")).select("best.*"))
+    best = written(best, "simhash")
+    gone = marks.join(best, ["marked_id", "code"], "left_anti").select("marked_id")
+    repeated = written(marks.groupBy("marked_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("marked_id"), "simhash")
+    same_id = docs[id_col] == F.col("marked_id")
+    if repeated.isEmpty():
+        return docs.join(gone, same_id, "left_anti")
+    # Only rows that repeat an id need their fingerprint again to be told apart.
+    several = docs.join(repeated, same_id, "left_semi").select(F.struct("*").alias("row"), F.col(id_col).alias("marked_id"), fingerprints(F.col(text_col)).alias("code"))
+    several = several.join(best, ["marked_id", "code"], "left_semi").dropDuplicates(["marked_id", "code"]).select("row.*")
+    return docs.join(gone.unionByName(repeated), same_id, "left_anti").unionByName(several)

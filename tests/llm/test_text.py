@@ -59,6 +59,13 @@ def test_simhash_groups_equal_a_comparison_of_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_different_texts_with_one_id_are_different_documents(spark):
+    texts = [sentence(random.Random(i), 50) for i in range(3)]
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (None, texts[2])]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_chains_of_close_fingerprints_are_one_group(spark):
     rng = np.random.default_rng(5)
     codes = []
