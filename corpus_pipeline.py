@@ -25,7 +25,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents that a mix by source takes, each as often as it is taken."""
-    return mixing.mix(docs)
+    return mixing.mix(docs, whole=True)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -24,6 +24,8 @@ from relworks.sources.tables import read_table
 
 SPACE = r"\x20\x09-\x0D"
 WEIGHTS = (3.0, 1.0, 2.0)
+#: The part of its target by which a source may miss it for the sake of whole documents.
+NEAR = 0.05
 
 _SOURCES = T.StructType([T.StructField("source", T.StringType()), T.StructField("source_size", T.LongType()),
                          T.StructField("target", T.DoubleType()), T.StructField("blocks", T.LongType()),
@@ -127,17 +129,21 @@ def first_words(text: Column, words: Column) -> Column:
     return F.array_join(F.slice(ends, F.lit(1), words.cast("int")), "")
 
 
-def mix(docs: DataFrame, seed: int = 7, **how) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 7, whole: bool = False, **how) -> DataFrame:
     """The mixed documents, with the columns of ``docs`` (doc_id, text and source among them): one
     row for each copy taken, ordered by shard and shuffled within each. ``how``: see ``plan_mix``.
 
     A document taken in part ends after its last taken word, and n_chars, if there is such a
-    column, is its new length. Rows that repeat a doc_id or have none are rows like any other.
+    column, is its new length. With ``whole`` it is taken whole or not at all, whichever is nearer to
+    its source's target, unless that misses the target by more than 5%. Rows that repeat a doc_id or have none are rows like any other.
     """
     # Rows without a doc_id are told apart by their text; a null field leaves the hash of the others as it is.
     own_id = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
     sized = docs.select(own_id.alias("id"), F.col("source").cast("string"), count_words(F.col("text")).alias("size"), F.struct("*").alias("row"))
     plan = plan_mix(sized, seed=seed, **how).where("taken > 0")
+    if whole:
+        plan = plan.withColumn("draws", F.expr(f"""filter(transform(draws, d -> named_struct('shard', d.shard, 'words',
+            CASE WHEN least(d.words, size - d.words) > {NEAR} * target THEN d.words WHEN 2 * d.words >= size THEN size ELSE 0L END)), d -> d.words > 0)"""))
     copies = plan.select("id", "row", "size", F.posexplode("draws").alias("copy", "draw"))
     copies = copies.withColumn("place", F.xxhash64("id", "copy", F.lit(seed + 1)))
     text = F.when(F.col("draw.words") < F.col("size"), first_words(F.col("row")["text"], F.col("draw.words"))).otherwise(F.col("row")["text"])

@@ -176,6 +176,16 @@ def test_mix_takes_documents_without_and_with_repeated_ids(spark):
     assert {r.doc_id is None for r in mixed} == {True, False}
 
 
+def test_whole_documents_are_mixed_where_that_comes_near_the_target(spark):
+    rows = [(i, f"w{i} " * 7, "many") for i in range(100)] + [(100, "v " * 500, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {}
+    for r in mixing.mix(docs, whole=True, weights=(1.001, 1), total=1.0).collect():
+        got.setdefault(r.source, []).append(len(r.text.split()))
+    assert set(got["many"]) == {7} and abs(sum(got["many"]) - 600) <= 4
+    assert sum(got["one"]) == 600 and sorted(got["one"]) == [100, 500]
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([1000, 0, 37, 5000])
     leaves = mixing.split_quotas(quotas, 7, np.random.default_rng(1))
