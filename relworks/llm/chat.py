@@ -49,18 +49,21 @@ def _ways_up(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     # Of rows that repeat an id one counts, so that ways stay ways.
     rows = written(rows.groupBy("node").agg(F.min(F.struct("up", "total")).alias("first")).select("node", "first.*"), "chat")
     known = rows.select(F.col("node").alias("known"))
-    state = rows.join(known, F.col("up") == F.col("known"), "left").select("node", F.col("known").alias("up"), "total", F.lit(1).cast("bigint").alias("n"))
-    steps, open_before = [], None
+    state = written(rows.join(known, F.col("up") == F.col("known"), "left").select("node", F.col("known").alias("up"), "total", F.lit(1).cast("bigint").alias("n")), "chat")
+    # Ways that have reached their end are left alone, and so are messages that no other way still points to.
+    ended, targets, steps, open_before = state.where("up IS NULL").drop("up"), state, [], None
     while True:
-        state = written(state, "chat")
         still_open = state.where("up IS NOT NULL")
         count = still_open.count()
         if count == 0 or count == open_before:  # what never ends runs in a circle
-            return state.where("up IS NULL").drop("up"), steps
+            return ended, steps
         steps.append(still_open.select(F.col("node").alias("from"), "up"))
-        above = state.select(F.col("node").alias("from"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
-        state = state.join(above, F.col("up") == F.col("from"), "left").select(
-            "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("n") + F.coalesce("m", F.lit(0))).alias("n"))
+        above = targets.select(F.col("node").alias("from"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
+        state = written(still_open.join(above, F.col("up") == F.col("from")).select(
+            "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("n") + F.col("m")).alias("n")), "chat")
+        ended = ended.unionByName(state.where("up IS NULL").drop("up"))
+        wanted = state.select(F.col("up").alias("wanted")).where("wanted IS NOT NULL").distinct()
+        targets = written(targets.where("up IS NULL").unionByName(state).join(wanted, F.col("node") == F.col("wanted"), "left_semi"), "chat")
         open_before = count
 
 
@@ -80,9 +83,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), "node.id")
     best = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
     members = best.select(F.col("node").alias("leaf"), "rank", "score", "node", F.col("n").alias("place"))
+    members = written(members, "chat")
     for k in reversed(range(len(steps))):
-        higher = members.join(steps[k], F.col("node") == F.col("from")).select("leaf", "rank", "score", F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place"))
-        members = written(members.unionByName(higher), "chat")
+        higher = members.where(F.col("place") > 1 << k).join(steps[k], F.col("node") == F.col("from")).select("leaf", "rank", "score", F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place"))
+        members = members.unionByName(written(higher, "chat"))
     return members.select("leaf.tree_id", F.col("leaf.id").alias("leaf_id"), "rank", "score", "place", F.col("node.id").alias("message_id"))
 
 
