@@ -8,9 +8,10 @@ found without comparing pairs:
    distance of two such points never exceeds the fingerprints' bit distance. Every point
    enters its own cell of the integer grid and the cells one step away, so two points within
    distance 2 meet in the cell between them. Fingerprints that meet nobody are done.
-2. The others are verified exactly: two fingerprints differ in at most 2 bits if and only if
-   some 64-bit code lies within one bit of both. Grouping by such codes gives at most 65
-   fingerprints a group, each linked to the smallest, whatever the number of near copies.
+2. Within a shared cell the others are verified exactly: two fingerprints differ in at most 2 bits
+   if and only if some 64-bit code lies within one bit of both, and that code's own cell is one
+   that both entered. Grouping a cell by such codes gives at most 65 fingerprints a group, each
+   linked to the smallest, whatever the number of near copies.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from relworks.sources.tables import read_table
 HASH_SEED = 42
 #: Bytes of text that are taken apart at a time, so that one huge text needs little memory.
 PART_BYTES = 1 << 20
+#: Fingerprints that one task places in the grid, about.
+SPREAD_ROWS = 20_000
 _SPACE = b" \t\n\r\x0b\x0c"
 
 
@@ -107,14 +110,16 @@ def linked_fingerprints(codes: DataFrame) -> DataFrame:
     are between nodes. Not every pair gets an edge, but linked fingerprints are always
     connected, and no edge joins fingerprints further apart.
     """
+    # Each fingerprint becomes some 50 rows, so they are spread before that.
+    codes = codes.repartition(codes.count() // SPREAD_ROWS + 1, "node")
     placed = (codes.withColumn("point", _segment_counts(F.col("code")))
                    .select("code", "node", F.explode(_cells(F.col("point"))).alias("cell")).where("cell IS NOT NULL"))
-    shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
+    shared = written(placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell"), "simhash")
     near = placed.join(shared, "cell", "left_semi").select("code", "node").distinct()
     flips = F.array(F.col("code"), *[F.col("code").bitwiseXOR(F.lit(_signed(1, i))) for i in range(64)])
-    groups = (near.select("node", F.explode(flips).alias("between")).groupBy("between")
-                  .agg(F.min("node").alias("b"), F.collect_list("node").alias("nodes"))
-                  .where(F.size("nodes") > 1))
+    between = near.select("node", F.explode(flips).alias("between")).withColumn("cell", _segment_counts(F.col("between")))
+    groups = (between.join(shared, "cell", "left_semi").groupBy("cell", "between")
+                     .agg(F.min("node").alias("b"), F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1))
     return groups.select(F.explode("nodes").alias("a"), "b").where("a != b").distinct()
 
 
