@@ -1,11 +1,10 @@
 """Allowing and blocking pages by their urls.
 
 Rules decide what they fit. The rest is decided host by host from the link graph: trust spreads
-from hosts with allowed pages along links, and distrust from hosts with blocked pages against
-them, as who links to bad pages is suspect; both are personalised PageRanks. As these grow with the
-pages and links of the hosts they come from, the verdict is by means over links instead, which say
-the same of hosts of any size. Besides hyperlinks, a host and the domain above it are linked, for
-they usually have one owner. There is no Python code on the executors.
+along links from hosts to the extent that no rule blocks their pages, and distrust from blocked
+pages against them, as who links to bad pages is suspect; blocked pages pass no trust on. Both are personalised PageRanks, and
+a host is blocked if distrust outweighs trust. Besides hyperlinks, a host and the domain above it
+are linked, for they usually have one owner. There is no Python code on the executors.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from relworks.llm.common import written
 from relworks.sources.tables import read_table
 
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
-#: The part of its trust and distrust that a host passes on, and how often.
-DAMPING, ROUNDS = 0.85, 12
-#: A host is blocked when its bad part exceeds its good part by so much.
+#: The part of its trust and distrust that a host passes on; rounds between looks at whether they are still moving.
+DAMPING, ROUNDS, STILL = 0.85, 6, 0.01
+#: A host is blocked from this part of distrust in all that reaches it.
 BLOCKED_PART = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,43 +57,30 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """trust and distrust by host, from ``seeds`` (host, trusted, blocked)."""
-    out = links.groupBy("a").agg((1 / F.count(F.lit(1))).alias("passed")).withColumnRenamed("a", "from")
+    """trust and distrust by host, from ``seeds`` (host, trusted, blocked): trust follows ``links``,
+    distrust runs against them. A host passes no trust on to the extent that its pages are blocked.
+    Rounds go on until they move less than ``STILL`` of all there is."""
+    seeds = written(seeds, "url_filter")
+    good = 1 - F.coalesce("blocked", F.lit(0.0))
+    out = (links.groupBy("a").agg((1 / F.count(F.lit(1))).alias("passed")).join(seeds.select(F.col("host").alias("a"), "blocked"), "a", "left")
+                .select(F.col("a").alias("from"), (F.col("passed") * good).alias("passed")))
     back = links.groupBy("b").agg((1 / F.count(F.lit(1))).alias("passed")).withColumnRenamed("b", "from")
     ways = written(links.join(out, F.col("a") == F.col("from")).select("from", F.col("b").alias("to"), F.col("passed").alias("t"), F.lit(0.0).alias("d"))
                         .unionByName(links.join(back, F.col("b") == F.col("from")).select("from", F.col("a").alias("to"), F.lit(0.0).alias("t"), F.col("passed").alias("d"))),
                    "url_filter")
-    return _passed_on(ways, seeds.select("host", (F.col("trusted") * (1 - DAMPING)).alias("trust"), (F.col("blocked") * (1 - DAMPING)).alias("distrust")))
-
-
-def parts(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The good and bad part of every host, from 0 to 1, from ``seeds`` (host, trusted, blocked, pages).
-
-    They are the parts of its pages that rules allow and block. For the rest of its pages stand the
-    mean good part of the hosts that link to it, and the mean bad part of those it links to.
-    """
-    own = written(seeds.select("host", (F.col("trusted") / F.col("pages")).alias("trust"), (F.col("blocked") / F.col("pages")).alias("distrust")), "url_filter")
-    rest = own.select(F.col("host").alias("to"), ((1 - F.col("trust")) - F.col("distrust")).alias("rest"))
-
-    def means(start: str, end: str, t: Column, d: Column) -> DataFrame:
-        share = links.groupBy(end).agg((1 / F.count(F.lit(1))).alias("share")).withColumnRenamed(end, "to")
-        share = share.join(rest, "to", "left").select("to", (F.col("share") * F.coalesce("rest", F.lit(1.0))).alias("share"))
-        return links.join(share, F.col(end) == F.col("to")).select(F.col(start).alias("from"), "to", t.alias("t"), d.alias("d"))
-
-    ways = means("a", "b", F.col("share"), F.lit(0.0)).unionByName(means("b", "a", F.lit(0.0), F.col("share")))
-    return _passed_on(written(ways, "url_filter"), own).withColumnsRenamed({"trust": "good", "distrust": "bad"})
-
-
-def _passed_on(ways: DataFrame, start: DataFrame) -> DataFrame:
-    """``start`` (host, trust, distrust) and what reaches each host over ``ways`` (from, to, t, d)."""
-    state = start
-    for i in range(ROUNDS):
-        moved = ways.join(state, F.col("from") == F.col("host")).select(
-            F.col("to").alias("host"), (F.col("t") * F.col("trust") * DAMPING).alias("trust"), (F.col("d") * F.col("distrust") * DAMPING).alias("distrust"))
-        state = moved.unionByName(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if i % 4 == 3:
-            state = written(state, "url_filter")
-    return state
+    start = written(seeds.select("host", (F.col("trusted") * (1 - DAMPING)).alias("trust"), (F.col("blocked") * (1 - DAMPING)).alias("distrust")), "url_filter")
+    state, before = start, 0.0
+    while True:
+        for _ in range(ROUNDS):
+            moved = ways.join(state, F.col("from") == F.col("host")).select(
+                F.col("to").alias("host"), (F.col("t") * F.col("trust") * DAMPING).alias("trust"), (F.col("d") * F.col("distrust") * DAMPING).alias("distrust"))
+            state = moved.unionByName(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        state = written(state, "url_filter")
+        # Nothing is ever taken back, so the sum only grows, by what the rounds moved.
+        now = state.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
+        if now - before <= STILL * now:
+            return state
+        before = now
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -108,11 +94,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     host, path = host_and_path(F.col("url"))
     named = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     ruled = written(named.select("page_id", "host", "path", longest_rule(F.col("host"), F.col("path"), rules).alias("by")), "url_filter")
-    seeds = written(ruled.groupBy("host").agg(F.count_if(F.col("by.verdict") == "allow").alias("trusted"), F.count_if(F.col("by.verdict") == "block").alias("blocked"),
-                                              F.count(F.lit(1)).alias("pages")).where("host != ''"), "url_filter")
-    links = written(host_links(named), "url_filter")
-    hosts = (seeds.select("host").join(spread(links, seeds), "host").join(parts(links, seeds), "host")
-                  .select("host", "trust", "distrust", (F.col("bad") - F.col("good") >= BLOCKED_PART).alias("bad")))
+    # Seeds are parts of a host's pages, not their number, so hosts of any size are judged alike.
+    blocked = F.count_if(F.coalesce(F.col("by.verdict") == "block", F.lit(False))) / F.count(F.lit(1))
+    seeds = ruled.where("host != ''").groupBy("host").agg(blocked.alias("blocked")).withColumn("trusted", 1 - F.col("blocked"))
+    hosts = spread(written(host_links(named), "url_filter"), seeds).withColumn(
+        "bad", (F.col("distrust") > 0) & (F.col("distrust") >= BLOCKED_PART * (F.col("trust") + F.col("distrust"))))
     own = F.when(F.coalesce("bad", F.lit(False)), "block").otherwise("allow")
     return ruled.join(hosts, "host", "left").select("page_id", "host", "path", F.col("by.rule").alias("rule"),
                                                     F.coalesce("by.verdict", own).alias("verdict"), "trust", "distrust")

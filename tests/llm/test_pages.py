@@ -109,14 +109,21 @@ def test_links_with_and_without_a_scheme(spark):
     assert {r.b for r in links.where("a = 'g.org'").collect()} == {"a.org", "b.org", "c.org"}
 
 
-def test_ranks_equal_a_plain_iteration(spark):
-    links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
-    seeds = {"a": (3, 0), "b": (0, 1), "d": (0, 2)}
-    got = url_filter.spread(spark.createDataFrame(links, "a string, b string"),
-                            spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trusted long, blocked long")).collect()
-    for way, column in ((links, 0), ([(b, a) for a, b in links], 1)):
-        start = {h: 0.15 * seeds.get(h, (0, 0))[column] for h in "abcd"}
-        rank = dict(start)
-        for _ in range(url_filter.ROUNDS):
-            rank = {h: start[h] + 0.85 * sum(rank[a] / sum(x == a for x, _ in way) for a, b in way if b == h) for h in "abcd"}
-        assert {r[0]: r[1 + column] for r in got} == pytest.approx({h: rank[h] for h in "abcd" if h in {r[0] for r in got}})
+def test_ranks_and_verdicts_equal_a_plain_iteration(spark):
+    # Made-up hosts with their links, and for each page whether a rule blocks it.
+    links = {"a.org": ["b.org", "c.org", "d.net"], "b.org": ["c.org"], "c.org": ["a.org"], "d.net": ["c.org", "e.org"], "e.org": ["d.net", "f.net"], "f.net": ["e.org"], "g.org": []}
+    pages = {"a.org": [0, 0], "b.org": [0], "c.org": [0] * 9, "d.net": [1, 1, 0], "e.org": [0], "f.net": [1], "g.org": [0]}
+    blocked = {h: sum(p) / len(p) for h, p in pages.items()}
+    ends = [(a, b) for a, bs in links.items() for b in bs]
+    trust, distrust = dict.fromkeys(links, 0.0), dict.fromkeys(links, 0.0)
+    for _ in range(200):
+        trust = {h: 0.15 * (1 - blocked[h]) + 0.85 * sum(trust[a] * (1 - blocked[a]) / len(links[a]) for a, b in ends if b == h) for h in links}
+        distrust = {h: 0.15 * blocked[h] + 0.85 * sum(distrust[b] / sum(y == b for _, y in ends) for a, b in ends if a == h) for h in links}
+    rows = [(i, f"http://{h}/{'es' if p else 'en'}/", "".join(f'<a href="http://{b}/">' for b in links[h]), "x", "y")
+            for i, (h, p) in enumerate((h, p) for h, ps in pages.items() for p in ps)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows + rows[-1:], SCHEMA)).collect()
+    assert len(got) == len(rows) + 1
+    for r in got:
+        assert (r.trust, r.distrust) == pytest.approx((trust[r.host], distrust[r.host]), rel=0.1, abs=1e-9)
+        assert r.verdict == ("block" if r.rule else "block" if distrust[r.host] and distrust[r.host] >= trust[r.host] else "allow")
+    assert {r.verdict for r in got if not r.rule} == {"allow", "block"}
