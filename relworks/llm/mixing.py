@@ -24,8 +24,6 @@ from relworks.sources.tables import read_table
 
 SPACE = r"\x20\x09-\x0D"
 WEIGHTS = (3.0, 1.0, 2.0)
-#: The part of its target by which a source may miss it for the sake of whole documents.
-NEAR = 0.05
 
 _SOURCES = T.StructType([T.StructField("source", T.StringType()), T.StructField("source_size", T.LongType()),
                          T.StructField("target", T.DoubleType()), T.StructField("blocks", T.LongType()),
@@ -134,23 +132,32 @@ def mix(docs: DataFrame, seed: int = 7, whole: bool = False, **how) -> DataFrame
     row for each copy taken, ordered by shard and shuffled within each. ``how``: see ``plan_mix``.
 
     A document taken in part ends after its last taken word, and n_chars, if there is such a
-    column, is its new length. With ``whole`` it is taken whole or not at all, whichever is nearer to
-    its source's target, unless that misses the target by more than 5%. Rows that repeat a doc_id or have none are rows like any other.
+    column, is its new length. With ``whole`` no document is cut: the last one of a source is taken
+    whole or not at all, whichever is nearer to the target, which it so misses by half that
+    document's words at most. Rows that repeat a doc_id or have none are rows like any other. Null and
+    blank texts are never taken, and an empty table gives no rows.
     """
     # Rows without a doc_id are told apart by their text; a null field leaves the hash of the others as it is.
     own_id = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
-    sized = docs.select(own_id.alias("id"), F.col("source").cast("string"), count_words(F.col("text")).alias("size"), F.struct("*").alias("row"))
-    plan = plan_mix(sized, seed=seed, **how).where("taken > 0")
+    row = F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    sized = docs.select(own_id.alias("id"), F.col("source").cast("string"), count_words(F.col("text")).alias("size"), row.alias("taken_row"))
+    draws = F.col("draws")
     if whole:
-        plan = plan.withColumn("draws", F.expr(f"""filter(transform(draws, d -> named_struct('shard', d.shard, 'words',
-            CASE WHEN least(d.words, size - d.words) > {NEAR} * target THEN d.words WHEN 2 * d.words >= size THEN size ELSE 0L END)), d -> d.words > 0)"""))
-    copies = plan.select("id", "row", "size", F.posexplode("draws").alias("copy", "draw"))
-    copies = copies.withColumn("place", F.xxhash64("id", "copy", F.lit(seed + 1)))
-    text = F.when(F.col("draw.words") < F.col("size"), first_words(F.col("row")["text"], F.col("draw.words"))).otherwise(F.col("row")["text"])
-    ordered = copies.withColumn("text", text).repartitionByRange("draw.shard", "place").sortWithinPartitions("draw.shard", "place")
-    changed = {"text": F.col("text"), "n_chars": F.when(F.col("draw.words") < F.col("size"), F.length("text").cast(dict(docs.dtypes).get("n_chars", "bigint")))}
-    own = {c: F.col("row")[c] for c in docs.columns}
-    return ordered.select(*[(F.coalesce(changed[c], own[c]) if c in changed else own[c]).alias(c) for c in docs.columns])
+        draws = F.expr("filter(transform(draws, d -> named_struct('shard', d.shard, 'words', CASE WHEN 2 * d.words >= size THEN size ELSE 0L END)), d -> d.words > 0)")
+    plan = written(plan_mix(sized, seed=seed, **how).select("id", "taken_row", "size", draws.alias("draws")), "mix")
+    copies = plan.select("id", "taken_row", "size", F.posexplode("draws").alias("copy", "draw"))
+    copies = copies.select("taken_row", "size", "draw", F.xxhash64("id", "copy", F.lit(seed + 1)).alias("place"))
+    texts = docs.select(F.struct("*").alias("row"), row.alias("own_row"))
+    if not plan.groupBy("taken_row").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["own_row"])  # equal rows: each is drawn for itself
+    mixed = texts.join(copies, F.col("own_row") == F.col("taken_row"))
+    cut = F.col("draw.words") < F.col("size")
+    changed = {"text": F.when(cut, first_words(F.col("row.text"), F.col("draw.words"))).otherwise(F.col("row.text"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(cut, F.length(changed["text"]).cast(dict(docs.dtypes)["n_chars"])).otherwise(F.col("row.n_chars"))
+    values = [changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
+    ordered = mixed.select(F.struct(*values).alias("row"), "draw.shard", "place").repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+    return ordered.select("row.*")
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

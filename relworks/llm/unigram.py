@@ -27,6 +27,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Texts are encoded in groups of so many bytes; a worker remembers about so many words between groups.
 GROUP_BYTES, KEPT_WORDS = 1 << 20, 400_000
+#: Bytes of a word that is remembered at most.
+LONGEST_KEPT = 64
 #: Words whose segmentations are searched side by side.
 SIDE_BY_SIDE = 50_000
 
@@ -210,11 +212,13 @@ class Encoder:
             self.known.clear()
         split = [words_of(t) if t else [] for t in texts]
         words = set().union(*split)
-        new = sorted((w for w in words if w not in self.known), key=len, reverse=True)
+        ids = {w: self.known[w] for w in words if w in self.known}
+        new = sorted((w for w in words if w not in ids), key=len, reverse=True)
         for k in range(0, len(new), SIDE_BY_SIDE):
             some = new[k:k + SIDE_BY_SIDE]
-            self.known.update(zip(some, self.search(some)))
-        ids = {w: self.known[w] for w in words}
+            ids.update(zip(some, self.search(some)))
+        # A text without spaces is one word; such words seldom come again and may be as long as a text.
+        self.known.update((w, ids[w]) for w in new if len(w) <= LONGEST_KEPT)
         return [None if t is None else np.frombuffer(b"".join(map(ids.__getitem__, ws)), np.int32) for t, ws in zip(texts, split)]
 
 

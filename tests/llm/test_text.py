@@ -135,6 +135,13 @@ def test_equal_scores_prefer_the_longest_last_piece():
     assert [counter[w] for w in sorted(words, key=len, reverse=True)] == [len(t) for t in texts]
 
 
+def test_long_texts_without_spaces_are_not_remembered():
+    encoder = unigram.Encoder(unigram.load_vocabulary(unigram.default_model()))
+    for k in range(20):
+        encoder.encode([f"{k:04d}{i}".encode() * 1000 for i in range(20)])
+    assert not encoder.known and encoder.encode([b"short words"]) and len(encoder.known) == 2
+
+
 def test_mix_meets_the_targets(docs, no_docs, spark):
     sized = docs.select(docs.doc_id.alias("id"), "source", mixing.count_words(docs.text).alias("size"))
     rows = mixing.plan_mix(sized).collect()
@@ -176,14 +183,14 @@ def test_mix_takes_documents_without_and_with_repeated_ids(spark):
     assert {r.doc_id is None for r in mixed} == {True, False}
 
 
-def test_whole_documents_are_mixed_where_that_comes_near_the_target(spark):
+def test_whole_documents_are_mixed_without_cutting_any(spark):
     rows = [(i, f"w{i} " * 7, "many") for i in range(100)] + [(100, "v " * 500, "one")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
     got = {}
     for r in mixing.mix(docs, whole=True, weights=(1.001, 1), total=1.0).collect():
         got.setdefault(r.source, []).append(len(r.text.split()))
-    assert set(got["many"]) == {7} and abs(sum(got["many"]) - 600) <= 4
-    assert sum(got["one"]) == 600 and sorted(got["one"]) == [100, 500]
+    assert set(got["many"]) == {7} and abs(sum(got["many"]) - 604) <= 4
+    assert got["one"] == [500]  # its target is 603 words
 
 
 def test_quotas_are_split_exactly():
