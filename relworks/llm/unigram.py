@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ MARKER = "▁"
 #: What a character without a piece costs beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
 #: Texts are encoded in groups of so many bytes; a worker remembers about so many words between groups.
-GROUP_BYTES, KEPT_WORDS = 1 << 20, 400_000
+GROUP_BYTES, KEPT_WORDS = 1 << 20, 200_000
 #: Bytes of a word that is remembered at most.
 LONGEST_KEPT = 64
 #: Words whose segmentations are searched side by side.
@@ -250,18 +252,27 @@ def _lists(values: list[np.ndarray | None], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind), mask=pa.array([v is None for v in values], pa.bool_()))
 
 
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in parts of about ``GROUP_BYTES``, so that a batch of long ones is never taken apart whole."""
+    group = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // GROUP_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:]))
+
+
 def encode(docs: DataFrame, text_col: str = "text", into: str = "piece_ids", model: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of ``text_col`` in the column ``into`` (replaced if present).
 
-    Null text has null ids, empty text none. ``model`` is read on the driver and goes to the
+    Null text has null ids, empty text none; repeated rows and an empty table are as any. ``model`` is read on the driver and goes to the
     executors with the function (about 1 MB).
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model or default_model()))
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        return _lists(encoder.encode(texts.to_pylist()), pa.int32())
+        for texts in batches:
+            for part in _portions(texts):
+                yield _lists(encoder.encode(part.to_pylist()), pa.int32())
 
     return docs.withColumn(into, ids(docs[text_col].cast("binary")))
 
