@@ -13,8 +13,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +85,10 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     both kinds the evidence is 0 for all. A null host or path is a group like any other. Rows that
     repeat an id are judged each for itself. An empty table gives no rows.
     """
+    # Executors import this module for the features alone; the learning packages would cost each worker 50 MB.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     seen = written(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("h"),
                                F.coalesce(F.col(path).cast("string"), F.lit("")).alias("p"),
                                _features(F.col(text_col).cast("binary")).alias("f")), "quality")

@@ -28,11 +28,11 @@ MARKER = "▁"
 #: What a character without a piece costs beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
 #: Texts are encoded in groups of so many bytes; a worker remembers about so many words between groups.
-GROUP_BYTES, KEPT_WORDS = 1 << 20, 200_000
+GROUP_BYTES, KEPT_WORDS = 1 << 18, 100_000
 #: Bytes of a word that is remembered at most.
 LONGEST_KEPT = 64
 #: Words whose segmentations are searched side by side.
-SIDE_BY_SIDE = 50_000
+SIDE_BY_SIDE = 20_000
 
 
 def default_model() -> str:
