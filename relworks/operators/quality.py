@@ -45,8 +45,16 @@ def out_of_range(c: str, low: int | None = None, high: int | None = None) -> Col
 
 
 def bad_json(c: str) -> Column:
-    """True when the text is not NULL and is not exactly one well-formed JSON value."""
-    return F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
+    """True when the text is not NULL and is not exactly one well-formed JSON value.
+
+    JSON readers stop after the first value. Inside brackets, anything behind it is a second element or
+    an error, and as an object's member it can't close the brackets itself. Objects may repeat a key.
+    """
+    text = F.col(c)
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    strict = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string, broken string", strict)
+    return text.isNotNull() & ~F.coalesce((elements == 1) & member["broken"].isNull(), F.lit(False))
 
 
 def with_reference_flag(df: DataFrame, cols: str | Sequence[str], parent: DataFrame,

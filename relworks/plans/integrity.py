@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relworks.functions.text import text_key
+from relworks.functions.text import strip_space, text_key
 from relworks.operators.quality import all_null, raise_on_reject
 from relworks.session import run_dir
 from relworks.sources.sinks import write_snapshot
@@ -95,6 +95,19 @@ def name_or_description(videos: DataFrame, mode: str = "flag") -> DataFrame:
     return videos.select(F.col("id").alias("video_id"), (~bad).alias("accepted"))
 
 
+def lookalike_channel_names(spark: SparkSession, base: str) -> DataFrame:
+    """Channels whose name differs from an earlier channel's only by case, accents or outer white space.
+
+    Names are compared by the root collation at its primary level, so inner white space and
+    punctuation count. The channel with the lowest id is the original; all others with a name like it are listed.
+    """
+    channels = read_table(spark, base, "channels").select("id", "channel_name", F.collate(strip_space("channel_name"), "UNICODE_CI_AI").alias("alike"))
+    first = channels.where("alike IS NOT NULL").groupBy("alike").agg(F.min(F.struct("id", "channel_name")).alias("original"), F.max("id").alias("last"))
+    several = first.where("original.id != last").select("alike", "original")
+    return channels.join(several, "alike").where("id != original.id").select(
+        F.col("id").alias("channel_id"), "channel_name", F.col("original.id").alias("original_id"), F.col("original.channel_name").alias("original_name"))
+
+
 def require_name_or_description(spark: SparkSession, base: str, mode: str = "flag",
                                 out_dir: str | None = None) -> DataFrame:
     """Reject videos with neither a name nor a description; rejects are written with a reason."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relworks import schemas
@@ -128,31 +128,25 @@ USER_ID_COLUMNS = {
 def rekey_users(spark: SparkSession, base: str, mapping: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Change user ids by ``mapping`` (old_id, new_id) and rewrite every column that holds
     a user id, all at once (swaps work). Mappings that would collide are rejected and
-    written with their reason; the rest are applied. Returns one row per (table, column)
+    written with their reason; the rest are applied. Each table is written once, and its counts
+    are those of what was written. Returns one row per (table, column)
     with the rows read and the rows rewritten."""
     out_dir = out_dir or run_dir(spark, "cascade_rekey_users")
-    users = read_table(spark, base, "users")
-    checked = validate_mapping(mapping, users)
-    write_snapshot(checked.where(F.col("outcome") != "ok"), f"{out_dir}/mapping_rejects")
-    accepted = checked.where(F.col("outcome") == "ok").select("old_id", "new_id")
-    rewritten = {}
-    for name, cols in USER_ID_COLUMNS.items():
-        df = read_table(spark, base, name)
-        flags = []
-        for c in cols:
+    checked = read_back(spark, write_snapshot(validate_mapping(mapping, read_table(spark, base, "users")), f"{out_dir}/mapping", partition_by=["outcome"]))
+    write_snapshot(checked.where("outcome != 'ok'"), f"{out_dir}/mapping_rejects")
+    accepted = checked.where("outcome = 'ok'").select("old_id", "new_id")
+
+    def rewrite(name: str) -> list[tuple[str, str, int, int]]:
+        df, counts = read_table(spark, base, name), {"rows": F.count(F.lit(1))}
+        for c in USER_ID_COLUMNS[name]:
             df, hit = rekey(df, c, accepted)
-            flags.append((c, hit))
-        rewritten[name] = (df, flags)
-    run_concurrently([lambda n=name, df=df: write_snapshot(df.select(*schemas.TABLES[n].fieldNames()),
-                                                           f"{out_dir}/{n}", schemas.TABLES[n])
-                      for name, (df, _) in rewritten.items()])
-    parts = [df.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), hit.alias("rewritten"))
-             for name, (df, flags) in rewritten.items() for c, hit in flags]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("rewritten"), 1)).alias("rewritten"))
+            counts[c] = F.count_if(hit)
+        seen = Observation()  # counts what is written, while it is written
+        write_snapshot(df.observe(seen, *[n.alias(c) for c, n in counts.items()]), f"{out_dir}/{name}", schemas.TABLES[name])
+        return [(name, c, seen.get["rows"], seen.get[c]) for c in USER_ID_COLUMNS[name]]
+
+    report = run_concurrently([lambda n=name: rewrite(n) for name in USER_ID_COLUMNS])
+    return spark.createDataFrame([row for rows in report for row in rows], "table_name string, column_name string, rows bigint, rewritten bigint")
 
 
 def counters_from_reactions(videos: DataFrame, likes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from relworks import schemas
@@ -43,10 +45,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise query.exception()
 
 
-def write_batch(df: DataFrame, location: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, location: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to its own ``batch_id=N`` folder, replacing any earlier
     attempt, so a re-run batch after a failure never duplicates rows."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{location}/batch_id={batch_id}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").option("compression", "zstd").partitionBy(*partition_by).parquet(f"{location}/batch_id={batch_id}")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
@@ -65,11 +69,27 @@ def publish(df: DataFrame, location: str, batch_id: int, keys: list[str]) -> Non
         write_batch(current_rows(df.sparkSession, location, keys, batch_id).drop("batch_id"), f"{location}/whole", batch_id)
 
 
-def current_rows(spark: SparkSession, location: str, keys: list[str], until: int = sys.maxsize) -> DataFrame:
-    """The current table of a published output: the last whole one with all later changes."""
-    changed = spark.read.parquet(f"{location}/changed").where(F.col("batch_id") <= until)
-    whole = read_if_exists(spark, f"{location}/whole")
+def store(df: DataFrame, location: str, batch_id: int, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Add a micro-batch's rows to a stored set, which is also written whole every ``COMPACT_EVERY`` micro-batches."""
+    write_batch(df, f"{location}/changed", batch_id, partition_by)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch(stored_rows(df.sparkSession, location, batch_id, schema).drop("batch_id"), f"{location}/whole", batch_id, partition_by)
+
+
+def stored_rows(spark: SparkSession, location: str, until: int, schema: T.StructType | None = None) -> DataFrame | None:
+    """The last whole output up to micro-batch ``until`` with all later changes, or None before the first."""
+    full = None if schema is None else T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    changed, whole = (read_if_exists(spark, f"{location}/{part}", full) for part in ("changed", "whole"))
+    if changed is None or until < 0:
+        return None
+    changed = changed.where(F.col("batch_id") <= until)
+    # A whole output of the last micro-batch itself may be about to be replaced.
     start = None if whole is None else whole.where(F.col("batch_id") < until).agg(F.max("batch_id")).first()[0]
     if start is not None:
         changed = changed.where(F.col("batch_id") > start).unionByName(whole.where(F.col("batch_id") == start))
-    return latest_per_key(changed, keys)
+    return changed
+
+
+def current_rows(spark: SparkSession, location: str, keys: list[str], until: int = sys.maxsize) -> DataFrame:
+    """The current table of a published output."""
+    return latest_per_key(stored_rows(spark, location, until), keys)

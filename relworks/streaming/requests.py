@@ -11,15 +11,18 @@ from pyspark.sql import types as T
 
 from relworks import schemas
 from relworks.functions.dates import ntz, utc_instant
-from relworks.plans.reactions import OUTCOME_SCHEMA, REQUEST_COLUMNS, distinct_requests, outcomes, with_latest_before
+from relworks.plans.reactions import OUTCOME_SCHEMA, outcomes, with_latest_before
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
 from relworks.sources.tables import read_table
-from relworks.streaming.common import current_rows, publish, run_available, stream_table, write_batch
+from relworks.streaming.archive import append_requests, read_archive
+from relworks.streaming.common import current_rows, latest_per_key, publish, run_available, store, stored_rows, stream_table, write_batch
 
 
-ARCHIVE_SCHEMA = T.StructType([*schemas.LIKE_REQUESTS.fields, T.StructField("batch_id", T.LongType()),
-                               T.StructField("request_date", T.DateType())])
+#: Parts of the stored set of counted pairs; each holds an equal share, so more serve a longer history.
+PAIR_PARTS = 64
+PAIR_SCHEMA = schemas.struct_of(("user_id", schemas.L), ("video_id", schemas.L), ("part", T.IntegerType()))
+COUNT_SCHEMA = schemas.struct_of(("video_id", schemas.L), ("reactions", schemas.L))
 ARRIVED_SCHEMA = schemas.struct_of(("seq", schemas.L), ("video_id", schemas.L), ("requested_at", schemas.TS))
 WINDOW_SCHEMA = schemas.struct_of(("window_start", schemas.TS), ("video_id", schemas.L), ("requests", schemas.L), ("batch_id", schemas.L))
 LATEST_SCHEMA = schemas.struct_of(("latest", schemas.TS), ("batch_id", schemas.L))
@@ -29,35 +32,14 @@ def archive_like_requests(spark: SparkSession, base: str, out_dir: str | None =
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append raw requests to a compressed, append-only archive partitioned by request date.
 
-    Replays share their seq and request time, so they land in the same date partition.
-    Each micro-batch first collapses its own copies with a partial aggregate on seq (a
-    heavily replayed row never reaches one task whole), then drops seqs already archived in
-    the dates it touches (no other date is read) and writes the rest under
-    ``batch_id=N/request_date=D``, a busy date from several tasks. A retried micro-batch replaces exactly its own folder,
-    so a restart never writes a row twice, and no state grows with the stream.
+    Exact replays are archived once. A retried micro-batch replaces exactly its own folder, so a restart
+    never writes a row twice, and no state grows with the stream (see ``relworks.streaming.archive``).
     Returns the archive as read back.
     """
     out_dir = out_dir or run_dir(spark, "archive_like_requests")
-    archive_at = f"{out_dir}/archive"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_requests(batch).withColumn("request_date", F.to_date("requested_at"))
-        archived = read_if_exists(spark, archive_at, ARCHIVE_SCHEMA)
-        if archived is not None:
-            dates = [r[0] for r in batch.select(F.to_date("requested_at")).distinct().collect()]
-            earlier = (archived.where((F.col("batch_id") < batch_id) & F.col("request_date").isin(dates))
-                               .select("seq", "request_date"))
-            rows = rows.join(earlier, ["seq", "request_date"], "left_anti")
-        (rows.hint("rebalance", "request_date")
-             .write.mode("overwrite").option("compression", "zstd")
-             .partitionBy("request_date").parquet(f"{archive_at}/batch_id={batch_id}"))
-
-    reqs = stream_table(spark, base, "like_requests", max_files_per_trigger)
-    run_available(reqs.writeStream.foreachBatch(append), f"{out_dir}/_checkpoint")
-    archived = read_if_exists(spark, archive_at, ARCHIVE_SCHEMA)
-    if archived is None:
-        archived = spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return archived.select(*REQUEST_COLUMNS, "request_date")
+    requests = stream_table(spark, base, "like_requests", max_files_per_trigger)
+    run_available(requests.writeStream.foreachBatch(lambda batch, batch_id: append_requests(batch, out_dir, batch_id)), f"{out_dir}/_checkpoint")
+    return read_archive(spark, out_dir)
 
 
 def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int = 31,
@@ -119,32 +101,42 @@ def like_counter_stream(spark: SparkSession, base: str, out_dir: str | None = No
         max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Count distinct known (user, video) pairs per video as requests stream in.
 
-    Known users and videos come from stream-static semi-joins; streaming deduplication on
-    the pair keeps one state entry per pair for all time, so a pair never counts twice,
-    whatever its reaction and however late it repeats. Each micro-batch publishes the
-    changed counts to its own folder; the current count is the newest per video.
-    ``dedupe_within`` (for example "30 days") bounds that state instead, at the price of
+    A pair never counts twice, whatever its reaction and however late it repeats. The pairs counted so
+    far are a stored set, partitioned by a hash of the pair; a micro-batch collapses its own copies
+    before any shuffle and then reads only the parts of the set that its pairs fall into, so no
+    state grows in the executors. Each micro-batch writes to folders of its own, which a
+    retried one replaces, and publishes the changed counts; the current count is the newest per video.
+    ``dedupe_within`` (for example "30 days") remembers pairs only so long, in the stream's state, at the price of
     counting a pair again when it repeats after that horizon.
     """
     out_dir = out_dir or run_dir(spark, "like_counter_stream")
     users, videos = read_table(spark, base, "users"), read_table(spark, base, "videos")
-    reqs = (stream_table(spark, base, "like_requests", max_files_per_trigger)
-            .where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull())
-            .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-            .join(videos.select(F.col("id").alias("video_id")), "video_id", "left_semi")
-            .select("user_id", "video_id", "requested_at"))
+    requests = stream_table(spark, base, "like_requests", max_files_per_trigger).where("user_id IS NOT NULL AND video_id IS NOT NULL")
     if dedupe_within:
-        # Opt-in bounded state: a pair is remembered only while its request time is within
-        # ``dedupe_within`` of the latest request time, so a much later repeat counts again.
-        reqs = (reqs.withColumn("event_time", utc_instant("requested_at"))
-                    .withWatermark("event_time", dedupe_within)
-                    .dropDuplicatesWithinWatermark(["user_id", "video_id"]))
-    else:
-        reqs = reqs.dropDuplicates(["user_id", "video_id"])
-    counts = reqs.groupBy("video_id").agg(F.count(F.lit(1)).alias("reactions"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: publish(df, f"{out_dir}/counts", batch_id, ["video_id"]))
-    run_available(writer, f"{out_dir}/_checkpoint")
+        requests = (requests.withColumn("event_time", utc_instant("requested_at")).withWatermark("event_time", dedupe_within)
+                            .dropDuplicatesWithinWatermark(["user_id", "video_id"]))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        pairs = (batch.select("user_id", "video_id").distinct()
+                      .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+                      .join(videos.select(F.col("id").alias("video_id")), "video_id", "left_semi"))
+        if not dedupe_within:
+            write_batch(pairs.withColumn("part", F.pmod(F.xxhash64("user_id", "video_id"), F.lit(PAIR_PARTS)).cast("int")), f"{out_dir}/arrived", batch_id)
+            arrived = read_back(spark, f"{out_dir}/arrived/batch_id={batch_id}", PAIR_SCHEMA)
+            parts = [r[0] for r in arrived.select("part").distinct().collect()]
+            earlier = stored_rows(spark, f"{out_dir}/pairs", batch_id - 1, PAIR_SCHEMA)
+            if earlier is not None:
+                arrived = arrived.join(earlier.where(F.col("part").isin(parts)), ["user_id", "video_id"], "left_anti")
+            store(arrived, f"{out_dir}/pairs", batch_id, PAIR_SCHEMA, ["part"])
+            pairs = read_back(spark, f"{out_dir}/pairs/changed/batch_id={batch_id}", PAIR_SCHEMA)
+        added = pairs.groupBy("video_id").agg(F.count(F.lit(1)).alias("added"))
+        before = stored_rows(spark, f"{out_dir}/counts", batch_id - 1, COUNT_SCHEMA)
+        if before is not None:
+            added = added.join(latest_per_key(before, ["video_id"]), "video_id", "left")
+        total = F.col("added") + (F.coalesce("reactions", F.lit(0)) if before is not None else 0)
+        publish(added.select("video_id", total.alias("reactions")), f"{out_dir}/counts", batch_id, ["video_id"])
+
+    run_available(requests.writeStream.foreachBatch(count), f"{out_dir}/_checkpoint")
     return current_rows(spark, f"{out_dir}/counts", ["video_id"]).select("video_id", "reactions")
 
 
