@@ -20,6 +20,7 @@ from relworks.operators.changes import assign_ids
 from relworks.operators.quality import (any_null, bad_json, first_failure, out_of_range, split, too_long,
                                         with_reference_flag, with_repeat_flag)
 from relworks.session import run_dir
+from relworks.sources.dumps import read_dump
 from relworks.sources.sinks import read_back, run_concurrently, write_snapshot
 from relworks.sources.tables import read_table
 
@@ -234,6 +235,25 @@ def _too_long_sql(table: str) -> str:
     return " OR ".join(_LEN.format(c=c, n=n) for c, n in schemas.LENGTH_LIMITS[table].items())
 
 
+COMMENT_DUMP = schemas.struct_of(("id", schemas.L), ("user_id", schemas.L), ("video_id", schemas.L), ("parent_comment", schemas.L), ("comment_text", schemas.S))
+
+
+def load_comment_dump(spark: SparkSession, dump: str, out_dir: str | None = None) -> DataFrame:
+    """Load comments from a text dump (see ``relworks.sources.dumps``): one row per record with its ``outcome``, 'ok' or
+    'broken', and for 'ok' its values.
+
+    Accepted comments are written to ``{out_dir}/video_comments``, broken records with their full original text to
+    ``{out_dir}/quarantine``. A broken record keeps its comment_id where that can be read.
+    """
+    out_dir = out_dir or run_dir(spark, "load_comment_dump")
+    records = read_dump(spark, dump, COMMENT_DUMP)
+    write_snapshot(records.where("NOT broken"), f"{out_dir}/video_comments", COMMENT_DUMP)
+    write_snapshot(records.where("broken").select("id", "line"), f"{out_dir}/quarantine")
+    broken = read_back(spark, f"{out_dir}/quarantine").select("id", F.lit("broken").alias("outcome"))
+    loaded = read_back(spark, f"{out_dir}/video_comments", COMMENT_DUMP).withColumn("outcome", F.lit("ok"))
+    return loaded.unionByName(broken, allowMissingColumns=True).select(F.col("id").alias("comment_id"), "outcome", "user_id", "video_id", "parent_comment", "comment_text")
+
+
 INGEST_USERS_SQL = f"""
 WITH f AS (SELECT *, username IS NULL OR email IS NULL OR password_hash IS NULL AS missing,
                   {_too_long_sql('users')} AS long FROM users),

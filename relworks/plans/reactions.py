@@ -98,9 +98,19 @@ def _batch_inputs(spark: SparkSession, base: str):
     return read_tables(spark, base, "like_requests", "video_likes", "users", "videos")
 
 
+def store_by_pair(likes: DataFrame, table: str, location: str, buckets: int = 200) -> None:
+    """Create catalog table ``table`` with the reactions, in buckets by user and video and sorted within them.
+
+    Jobs that look reactions up by pair then read each bucket where it is needed, without shuffling the
+    table. It takes at least as many buckets as the session has shuffle partitions."""
+    pair = ["user_id", "video_id"]
+    likes.repartition(buckets, *pair).write.bucketBy(buckets, *pair).sortBy(*pair).saveAsTable(table, format="parquet", mode="errorifexists", path=location)
+
+
 def add_likes_batch(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
-                    out_dir: str | None = None) -> DataFrame:
-    """Apply the request table to stored reactions as one batch.
+                    out_dir: str | None = None, stored: str | None = None) -> DataFrame:
+    """Apply the request table to stored reactions as one batch. These are the video_likes in
+    ``base``, or those in the catalog table ``stored`` (see ``store_by_pair``).
 
     Outcomes are written first; the new video_likes and videos tables are then derived from
     the written outcomes, so both outputs come from one snapshot even if a task is retried.
@@ -108,6 +118,7 @@ def add_likes_batch(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
     """
     out_dir = out_dir or run_dir(spark, "add_likes_batch")
     requests, likes, users, videos = _batch_inputs(spark, base)
+    likes = likes if stored is None else spark.table(stored)
     write_snapshot(outcomes(requests, likes, users, videos), f"{out_dir}/outcomes", OUTCOME_SCHEMA)
     written = read_back(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA)
     new_likes, new_videos = apply_outcomes(written, likes, videos, as_of)

@@ -21,7 +21,7 @@ def requests(spark, numbers, days=4):
 def test_merging_changes_files_but_no_rows(spark, scratch, monkeypatch):
     for k in range(3):
         archive.append_requests(requests(spark, range(k * 10, k * 10 + 15)), scratch, k)
-    rows, files = spark_rows(archive.read_archive(spark, scratch)), archive.live_files(spark, scratch)
+    rows, files = spark_rows(archive.read_archive(spark, scratch)), archive.contents(spark, scratch).files
     assert len(rows) == 35
 
     write = archive._write
@@ -29,7 +29,7 @@ def test_merging_changes_files_but_no_rows(spark, scratch, monkeypatch):
         patch.setattr(archive, "_write", lambda *how: [write(*how), 1 / 0])
         with pytest.raises(ZeroDivisionError):
             archive.merge_closed_dates(spark, scratch)
-    assert archive.live_files(spark, scratch) == files and spark_rows(archive.read_archive(spark, scratch)) == rows
+    assert archive.contents(spark, scratch).files == files and spark_rows(archive.read_archive(spark, scratch)) == rows
 
     report = {str(r.request_date): r for r in archive.merge_closed_dates(spark, scratch).collect()}
     assert spark_rows(archive.read_archive(spark, scratch)) == rows and sum(r.requests for r in report.values()) == 35
