@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from relworks.session import checkpoint_root
 
 MAX_ROUNDS = 100
+#: A node with more edges than this has them handled where they are; there are never more such nodes than the second number.
+BUSY_EDGES, MOST_BUSY = 100_000, 10_000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -27,21 +29,39 @@ def _both_ways(edges: DataFrame) -> DataFrame:
                  .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _busy_nodes(edges: DataFrame, rows: int) -> DataFrame | None:
+    """Nodes (u) with so many edges that one task shouldn't hold them all; at most ``MOST_BUSY``."""
+    if 2 * rows <= BUSY_EDGES:
+        return None
+    least = max(BUSY_EDGES, 2 * rows // MOST_BUSY)
+    busy = _both_ways(edges).groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least).select("u").checkpoint(eager=True)
+    return None if busy.isEmpty() else busy
+
+
+def _with_smallest(ends: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """``ends`` (u, v) with ``m``, the smallest v of each u. Those of busy nodes are broadcast, so
+    that their edges stay in the tasks that have them."""
+    def smallest(some: DataFrame) -> DataFrame:
+        return some.groupBy("u").agg(F.min("v").alias("m"))
+
+    if busy is None:
+        return ends.join(smallest(ends), "u")
+    many, few = (ends.join(F.broadcast(busy), "u", how) for how in ("left_semi", "left_anti"))
+    return many.join(F.broadcast(smallest(many)), "u").unionByName(few.join(smallest(few), "u"))
+
+
+def _large_star(edges: DataFrame, busy: DataFrame | None) -> DataFrame:
     """Attach every larger neighbour of u to the smallest node of u's neighbourhood."""
-    d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = (_with_smallest(_both_ways(edges), busy).where(F.col("v") > F.col("u"))
+           .select(F.col("v").alias("a"), F.least("m", "u").alias("b")))
     # Duplicates are left for the small-star step, whose output is de-duplicated anyway.
     return (out.where(F.col("a") != F.col("b"))
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, busy: DataFrame | None) -> DataFrame:
     """Attach u and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    joined = d.join(m, "u")
+    joined = _with_smallest(_both_ways(edges).where(F.col("v") < F.col("u")), busy)
     out = (joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
                  .unionByName(joined.select(F.col("u").alias("a"), F.col("m").alias("b"))))
     return _undirected(out)
@@ -67,7 +87,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     current = _undirected(edges).checkpoint(eager=True)
     before = _fingerprint(current)
     for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        # After a large-star step no node has more smaller neighbours than it had neighbours before.
+        busy = _busy_nodes(current, before[0])
+        stars = _large_star(current, busy)
+        current = _small_star(stars if busy is None else stars.checkpoint(eager=True), busy).checkpoint(eager=True)
         after = _fingerprint(current)
         if after == before:
             break

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from relworks.operators import graph
 from relworks.operators.graph import connected_components, walk_to_root
 from relworks.plans import social, threads
 from tests.oracle import assert_same, duck
@@ -45,7 +46,9 @@ def union_find(pairs, nodes):
     return {n: (c, sizes[c]) for n, c in comp.items()}
 
 
-def test_components_small_graph(spark):
+@pytest.mark.parametrize("busy_edges", [100_000, 5])
+def test_components_small_graph(spark, monkeypatch, busy_edges):
+    monkeypatch.setattr(graph, "BUSY_EDGES", busy_edges)
     # a long path (many rounds for label propagation), a star, a self loop and a pair
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(7, j) for j in range(200, 230)]
