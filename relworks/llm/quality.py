@@ -4,7 +4,8 @@ A logistic regression judges each document by the make-up of its text. That evid
 combined with what is known about where the document comes from: the share of good documents
 on its host and, more narrowly, under its path there. Hosts and paths with few documents say
 little about themselves, so their shares are shrunk towards the level above by an empirical
-Bayes estimate, whose strength is how much the groups really differ.
+Bayes estimate, whose strength is how much the groups really differ. A document's own text
+counts once: it is left out of the shares that it is judged by.
 """
 
 from __future__ import annotations
@@ -59,6 +60,11 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _without(good: Column | float, rows: Column | int, own: Column, weight: float, towards: Column) -> Column:
+    """The share of good documents among all but one, whose chance is ``own``, shrunk ``towards`` the level above."""
+    return (F.greatest(good - own, F.lit(0.0)) + weight * towards) / (rows - 1 + weight)
+
+
 def _dot(weights: list[float], features: str) -> Column:
     return sum((F.lit(w) * F.element_at(features, i + 1) for i, w in enumerate(weights)), F.lit(0.0))
 
@@ -76,10 +82,11 @@ def _prior_weight(groups: DataFrame, good: str, rows: str, towards: Column) -> f
 
 
 def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", id_col: str = "doc_id",
-          text_col: str = "text", into: str = "judgement", least: float = 0.5) -> DataFrame:
+          text_col: str = "text", into: str = "judgement", least: float = 0.5, with_text: bool = True) -> DataFrame:
     """``docs`` with a struct column ``into``: evidence (log odds from the text alone), host_share
-    and path_share (estimated shares of good documents), quality (probability that the document
-    is good) and kept (quality is at least ``least``, and the text has words).
+    and path_share (estimated shares of good documents among the others there), quality (probability
+    that the document is good) and kept (quality is at least ``least``, and the text has words).
+    Without ``with_text`` the text column is left out, and texts are read only once.
 
     ``labels`` has ``id_col`` and quality (1 good, 0 bad; nulls are left out). Without labels of
     both kinds the evidence is 0 for all. A null host or path is a group like any other. Rows that
@@ -89,12 +96,16 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    seen = written(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("h"),
-                               F.coalesce(F.col(path).cast("string"), F.lit("")).alias("p"),
-                               _features(F.col(text_col).cast("binary")).alias("f")), "quality")
+    columns = [c for c in docs.columns if c != into and (with_text or c != text_col)]
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(id_col).alias("id"),
+                      F.coalesce(F.col(host).cast("string"), F.lit("")).alias("h"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("p"),
+                      _features(F.col(text_col).cast("binary")).alias("f"))
+    seen = written(own.drop("row") if with_text else own, "quality")
+    if not with_text:
+        own = seen
     known = labels.where("quality IN (0, 1)").select(F.col(id_col).alias("id"), F.col("quality").cast("double").alias("label"))
     share = FIT_ROWS / max(FIT_ROWS, known.count())
-    sample = written(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).join(seen, "id"), "quality")
+    sample = written(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).join(seen.select("id", "f"), "id"), "quality")
     counts = sample.agg(F.count(F.lit(1)), F.sum("label")).first()
     weights, start, rate = [0.0] * len(text_features(None)), 0.0, 0.5
     if counts[1] and counts[1] < counts[0]:
@@ -110,25 +121,25 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     hosts = paths.groupBy("h").agg(F.sum("good").alias("host_good"), F.sum("rows").alias("host_rows"))
     total = hosts.agg(F.sum("host_good"), F.sum("host_rows")).first()
     overall = F.lit(min(0.999, max(0.001, total[0] / total[1])) if total[1] else rate)
-    weight = _prior_weight(hosts, "host_good", "host_rows", overall)
-    hosts = hosts.select("h", ((F.col("host_good") + weight * overall) / (F.col("host_rows") + weight)).alias("host_share"))
+    host_weight = _prior_weight(hosts, "host_good", "host_rows", overall)
     paths = paths.join(hosts, "h")
-    weight = _prior_weight(paths, "good", "rows", F.col("host_share"))
-    paths = paths.select("h", "p", "host_share", ((F.col("good") + weight * F.col("host_share")) / (F.col("rows") + weight)).alias("path_share"))
+    host_share = (F.col("host_good") + host_weight * overall) / (F.col("host_rows") + host_weight)
+    path_weight = _prior_weight(paths, "good", "rows", host_share)
 
-    own = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("h"),
-                      F.coalesce(F.col(path).cast("string"), F.lit("")).alias("p"), _features(F.col(text_col).cast("binary")).alias("f"))
+    others = F.least(F.greatest((F.lit(total[0]) - chance) / (total[1] - 1), F.lit(0.001)), F.lit(0.999)) if (total[1] or 0) > 1 else F.lit(rate)
+    scored = own.join(paths, ["h", "p"]).withColumns({"evidence": log_odds, "chance": chance})
+    scored = scored.withColumn("host_share", _without(F.col("host_good"), F.col("host_rows"), F.col("chance"), host_weight, others))
+    scored = scored.withColumn("path_share", _without(F.col("good"), F.col("rows"), F.col("chance"), path_weight, F.col("host_share")))
     bounded = F.least(F.greatest(F.col("path_share"), F.lit(1e-6)), F.lit(1 - 1e-6))
-    scored = own.join(paths, ["h", "p"]).withColumn("evidence", log_odds)
     scored = scored.withColumn("quality", 1 / (1 + F.exp(-(F.col("evidence") + _logit(bounded)))))
     has_words = F.element_at("f", len(weights)) == 0
     judgement = F.struct("evidence", "host_share", "path_share", "quality", ((F.col("quality") >= least) & has_words).alias("kept"))
-    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != into], judgement.alias(into))
+    return scored.select(*[F.col("row")[c].alias(c) for c in columns], judgement.alias(into))
 
 
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """The judgement of every document, with its source as the host and its language as the path."""
-    judged = judge(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    judged = judge(read_table(spark, base, "documents"), read_table(spark, base, "labels"), with_text=False)
     return judged.select("doc_id", "source", "lang", "judgement.*")
 
 

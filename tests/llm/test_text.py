@@ -218,10 +218,29 @@ def test_shards_have_near_equal_sizes(docs, no_docs, monkeypatch, range_rows):
     groups = {}
     for r in rows:
         groups.setdefault(texts[r.doc_id], []).append(r)
-    assert all(len({r.shard for r in g}) == 1 for g in groups.values() if sum(r.size for r in g) < share / 32)
+    assert all(len({r.shard for r in g}) == 1 for g in groups.values() if sum(r.size for r in g) < share / 2)
     assert sharding.deal(no_docs).count() == 0
 
 
+def test_many_copies_share_a_shard_if_one_can_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 20)
+    # A third of all texts is null, and the copies of one text weigh more than any shard.
+    texts = [None] * 300 + ["y" * 400] * 200 + [f"{i} " * 10 for i in range(400)]
+    rows = sharding.deal(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    by_shard = {s: [r for r in rows if r.shard == s] for s in range(4)}
+    share = sum(r.size for r in rows) / 4
+    for some in by_shard.values():
+        assert abs(sum(r.size for r in some) - share) <= 0.05 * share
+        assert sorted(r.slot for r in some) == list(range(len(some)))
+    assert len({r.shard for r in rows if texts[r.doc_id] is None}) == 1
+    assert len({r.shard for r in rows if r.size == 401}) == 4
+
+
+def test_groups_are_placed_where_most_room_is():
+    assert sharding.place_groups([(1, 6), (2, 11), (3, 5), (4, 5), (5, 5)], 2, 20) == ({1: 0, 3: 1, 4: 1}, [4, 0])
+    assert sharding.place_groups([], 2, 0) == ({}, [0, 0])
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("documents", "labels"))
     judged = quality.judge(docs, labels.where("doc_id % 2 = 0"))
@@ -243,6 +262,19 @@ def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     assert share["good"] > 0.8 and len(judged) == len(rows)
 
 
+def test_shares_leave_out_the_document_itself(spark):
+    # Made-up sites: each document's shares come from the others alone, so a site's only document has those of all others.
+    texts = ["plain words follow here", "$$$ %%% *** !!!"]
+    rows = [(i, texts[i % 3 == 0], f"s{i % 4}", "en") for i in range(200)] + [(200, texts[0], "alone", "en"), (201, texts[1], "lonely", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], int("$" not in r[1])) for r in rows], "doc_id long, quality int")
+    got = {r.doc_id: r.judgement for r in quality.judge(docs, labels, with_text=False).collect()}
+    good = sum("$" not in r[1] for r in rows)
+    for i, own in ((200, 1), (201, 0)):
+        assert got[i].host_share == pytest.approx((good - own) / (len(rows) - 1), abs=0.002)
+        assert got[i].path_share == pytest.approx(got[i].host_share)
+
+
 def test_quality_of_odd_rows(docs, no_docs, spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 1)], "doc_id long, quality int")
     judged = quality.judge(docs, labels)
