@@ -1,9 +1,10 @@
 """Web archives: WARC records in ZIP packages.
 
 A package holds, both stored without compression, ``archive/data.warc.gz``, whose records are
-gzip members of their own, and ``indexes/index.jsonl`` with the place of each. A reader finds the
-members in the ZIP directory (ZIP64 included) and reads single records by their byte ranges;
-nothing is extracted. Packages are written and read by Spark's own file formats, so they can lie in
+gzip members of their own, and ``indexes/index.jsonl`` with the place of each. A reader finds all
+archives and indexes in the ZIP directory (ZIP64 included), whatever their names, and reads single
+records by their byte ranges; archives that no index names are read from start to end. Nothing is
+extracted. Packages are written and read by Spark's own file formats, so they can lie in
 any store that Spark reaches.
 """
 
@@ -99,10 +100,50 @@ def record(page_id: int | None, url: str | None, payload: bytes | None, digest:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
-def parse(data: bytes) -> dict:
-    """The values of one record, by the column names of ``RECORDS``."""
+def places(read: Callable[[int, int], bytes], found: dict[str, Member]) -> Iterator[Member]:
+    """Where each record of a package lies.
+
+    An index has a line for each record, whose JSON part gives filename (of the archive), offset and
+    length. It may be left out where the package has one archive only."""
+    archives = {name.removeprefix("archive/"): member for name, member in found.items() if name.startswith("archive/") and name.endswith(".gz")}
+    indexed, listed = set(), set()
+    for name, index in found.items():
+        if not name.startswith("indexes/") or name.endswith((".gz", ".idx")):
+            continue
+        for line in bytes(read(*index)).splitlines():
+            entry = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            archive = entry.get("filename", next(iter(archives)) if len(archives) == 1 else None)
+            if "offset" in entry and archive in archives:
+                place = Member(archives[archive].start + int(entry["offset"]), int(entry["length"]))
+                if place not in listed:  # several indexes may list a record
+                    yield place
+                listed.add(place)
+                indexed.add(archive)
+    for name, (start, size) in archives.items():
+        end = start + size
+        while name not in indexed and start < end:
+            yield (place := Member(start, _packed_length(read, start, end)))
+            start += place.size
+
+
+def _packed_length(read: Callable[[int, int], bytes], start: int, end: int) -> int:
+    """How long the gzip member at ``start`` is."""
+    unpack, at = zlib.decompressobj(31), start
+    while not unpack.eof:
+        if at >= end:
+            raise ValueError("an archive ends within a record")
+        part = read(at, min(1 << 16, end - at))
+        unpack.decompress(part)
+        at += len(part) - len(unpack.unused_data)
+    return at - start
+
+
+def parse(data: bytes) -> dict | None:
+    """The values of one record, by the column names of ``RECORDS``; None if it is neither a response nor a revisit."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    if fields["WARC-Type"] not in ("response", "revisit"):
+        return None
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
@@ -143,7 +184,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "2025-01-01T00:0
                 whole = record(page_id.as_py(), url.as_py(), payload.as_py(), digest.as_py(), refers_to.as_py(), date)
                 squeeze = zlib.compressobj(3, zlib.DEFLATED, 31)
                 data.append(squeeze.compress(whole) + squeeze.flush())
-                index.append(json.dumps({"id": page_id.as_py(), "offset": size, "length": len(data[-1])}))
+                index.append(json.dumps({"id": page_id.as_py(), "filename": DATA.removeprefix("archive/"), "offset": size, "length": len(data[-1])}))
                 size += len(data[-1])
                 if size >= PACKAGE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([_package(data, index)[:-1]], pa.binary())], ["package"])
@@ -158,7 +199,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "2025-01-01T00:0
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """All records of the packages in a folder (see ``RECORDS``); a revisit has no payload, but the
-    digest and length of the payload that it refers to."""
+    digest and length of the payload that it refers to. Records of other kinds are passed over."""
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                             ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
@@ -170,11 +211,10 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
             def read(start: int, n: int) -> memoryview:
                 return file[start:start + n]
 
-            place = members(read, len(file))
             found = []
-            for line in bytes(read(*place[INDEX])).splitlines():
-                entry = json.loads(line)
-                found.append(parse(zlib.decompress(read(place[DATA].start + entry["offset"], entry["length"]), 31)))
+            for place in places(read, members(read, len(file))):
+                values = parse(zlib.decompress(read(*place), 31))
+                found += [values] if values else []
                 if len(found) == 1000:
                     yield pa.RecordBatch.from_pylist(found, schema)
                     found = []

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import io
 import zipfile
@@ -13,7 +14,7 @@ def pages():
     """Made-up pages: copies above and below the size that is stored once, and odd rows."""
     big, small = "<p>é</p>" * 300, "<p>x</p>"
     rows = [(i, f"http://a{i % 3}.example.org/{i}", big if i % 3 == 0 else small if i % 3 == 1 else f"<b>{i}</b>" * 300) for i in range(40)]
-    rows += [(40, None, None), (41, "no scheme", ""), (42, "http://x\r\nWARC-Type: revisit/ y", big), (43, "", "\r\n\r\n")]
+    rows += [(40, None, None), (41, "no scheme", ""), (42, "http://x\r\nWARC-Type: revisit/ y", big), (43, "", "\r\n\r\n"), (None, "http://x/", "<i>")]
     return [(*r, "x", "y") for r in rows + rows[:2]]
 
 
@@ -35,6 +36,26 @@ def test_archives_give_back_every_page(spark, scratch, monkeypatch):
             assert r.payload == (data if r.refers_to is None else None)
 
 
+def test_packages_with_other_names_and_indexes(spark, scratch):
+    def packed(*ids):
+        texts = {i: f"<p>{i}</p>".encode() for i in ids}
+        records = [gzip.compress(archives.record(i, None, t, hashlib.sha1(t).hexdigest(), None, "2025-01-01T00:00:00Z")) for i, t in texts.items()]
+        starts = [sum(map(len, records[:k])) for k in range(len(records))]
+        return b"".join(records), [(str(a), str(len(r))) for a, r in zip(starts, records)]
+
+    (first, at), (second, _) = packed(1, 2, 3), packed(4, 5)
+    info = gzip.compress(b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    lines = ["!meta of the index"] + [f'org,example)/ 2025 {{"filename": "a.warc.gz", "offset": "{a}", "length": "{n}"}}' for a, n in at]
+    with zipfile.ZipFile(scratch + "/made-up.wacz", "w") as package:
+        package.writestr("archive/a.warc.gz", first)
+        package.writestr("archive/b.warc.gz", info + second)  # no index names it
+        package.writestr("indexes/index.cdx", "\n".join(lines))
+        package.writestr("indexes/again.cdxj", lines[1])
+        package.writestr("datapackage.json", "{}")
+    rows = archives.read_archives(spark, scratch).collect()
+    assert sorted((r.page_id, bytes(r.payload)) for r in rows) == [(i, f"<p>{i}</p>".encode()) for i in range(1, 6)]
+
+
 def test_no_pages_give_no_archive(spark, scratch):
     archives.write_archives(spark.createDataFrame([], SCHEMA), scratch + "/packages")
     assert archives.read_archives(spark, scratch + "/packages").count() == 0
