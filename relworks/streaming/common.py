@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +69,14 @@ def publish(df: DataFrame, location: str, batch_id: int, keys: list[str]) -> Non
         write_batch(current_rows(df.sparkSession, location, keys, batch_id).drop("batch_id"), f"{location}/whole", batch_id)
 
 
-def store(df: DataFrame, location: str, batch_id: int, schema: T.StructType, partition_by: Sequence[str]) -> None:
-    """Add a micro-batch's rows to a stored set, which is also written whole every ``COMPACT_EVERY`` micro-batches."""
+def store(df: DataFrame, location: str, batch_id: int, schema: T.StructType, partition_by: Sequence[str] = (),
+          needed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Add a micro-batch's rows to a stored set. Every ``COMPACT_EVERY`` micro-batches the set is also written whole, as
+    far as later micro-batches need it."""
     write_batch(df, f"{location}/changed", batch_id, partition_by)
     if (batch_id + 1) % COMPACT_EVERY == 0:
-        write_batch(stored_rows(df.sparkSession, location, batch_id, schema).drop("batch_id"), f"{location}/whole", batch_id, partition_by)
+        whole = needed(stored_rows(df.sparkSession, location, batch_id, schema).drop("batch_id"))
+        write_batch(whole, f"{location}/whole", batch_id, partition_by)
 
 
 def stored_rows(spark: SparkSession, location: str, until: int, schema: T.StructType | None = None) -> DataFrame | None:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from relworks import schemas
 from relworks.functions.dates import ntz, utc_instant
-from relworks.plans.reactions import OUTCOME_SCHEMA, outcomes, with_latest_before
+from relworks.plans.reactions import OUTCOME_SCHEMA, distinct_requests, outcomes, with_latest_before
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, read_if_exists
 from relworks.sources.tables import read_table
@@ -24,7 +24,10 @@ PAIR_PARTS = 64
 PAIR_SCHEMA = schemas.struct_of(("user_id", schemas.L), ("video_id", schemas.L), ("part", T.IntegerType()))
 COUNT_SCHEMA = schemas.struct_of(("video_id", schemas.L), ("reactions", schemas.L))
 ARRIVED_SCHEMA = schemas.struct_of(("seq", schemas.L), ("video_id", schemas.L), ("requested_at", schemas.TS))
-WINDOW_SCHEMA = schemas.struct_of(("window_start", schemas.TS), ("video_id", schemas.L), ("requests", schemas.L), ("batch_id", schemas.L))
+WINDOW_SCHEMA = schemas.struct_of(("window_start", schemas.TS), ("video_id", schemas.L), ("requests", schemas.L))
+#: Outcomes are stored in parts of so many consecutive seqs, of which a micro-batch reads those that its own seqs fall into.
+SEQ_PART = 10_000_000
+JUDGED_SCHEMA = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("part", T.LongType())])
 LATEST_SCHEMA = schemas.struct_of(("latest", schemas.TS), ("batch_id", schemas.L))
 
 
@@ -49,7 +52,8 @@ def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int
     A row is dropped when it is more than ``late_days`` older than the latest request before it in
     seq order, in its own micro-batch or an earlier one. The stream's state only recognises
     replays, within the same horizon. Each micro-batch writes its counts per window; windows that
-    no later row can change are then summed and written to ``closed_windows`` once. Every output
+    no later row can change are then summed and written to ``closed_windows`` once. Now and then the
+    open windows are summed too, and earlier counts aren't read again. Every output
     has its own ``batch_id=N`` folder, which a retried micro-batch replaces. Returns the closed
     windows and those still open.
     """
@@ -58,7 +62,10 @@ def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int
     horizon = F.make_dt_interval(F.lit(late_days))
 
     def latest_until(batch_id: int) -> dt.datetime | None:
-        """The latest request time in micro-batches before ``batch_id``."""
+        """The latest request time in micro-batches before ``batch_id``, as the last of them wrote it."""
+        last = read_if_exists(spark, f"{latest_at}/batch_id={batch_id - 1}", LATEST_SCHEMA)
+        if last is not None:
+            return last.first()["latest"]
         seen = read_if_exists(spark, latest_at, LATEST_SCHEMA)
         return None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
 
@@ -78,9 +85,10 @@ def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int
         latest = newest if before is None else max(before, newest)
         limit = F.greatest("latest_before", F.lit(None).cast("timestamp_ntz") if before is None else ntz(before)) - horizon
         kept = with_latest_before(arrived).where(F.col("video_id").isNotNull() & F.coalesce(F.col("requested_at") >= limit, F.lit(True)))
-        write_batch(kept.groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"), "video_id")
-                        .agg(F.count(F.lit(1)).alias("requests")).sortWithinPartitions("window_start"), counts_at, batch_id)
-        counts = read_back(spark, counts_at, WINDOW_SCHEMA).where(F.col("batch_id") <= batch_id)
+        new = (kept.groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"), "video_id")
+                   .agg(F.count(F.lit(1)).alias("requests")).sortWithinPartitions("window_start"))
+        store(new, counts_at, batch_id, WINDOW_SCHEMA, needed=lambda rows: summed(rows.where(~is_closed(latest))))
+        counts = stored_rows(spark, counts_at, batch_id, WINDOW_SCHEMA)
         write_batch(summed(counts.where(is_closed(latest) & ~is_closed(before))), closed_at, batch_id)
         write_batch(spark.createDataFrame([(latest,)], "latest timestamp_ntz"), latest_at, batch_id)
 
@@ -90,9 +98,9 @@ def hourly_video_requests_stream(spark: SparkSession, base: str, late_days: int
                 .withWatermark("event_time", f"{late_days * 86400 + 1} seconds")
                 .dropDuplicates(["seq", "event_time"]))
     run_available(requests.writeStream.foreachBatch(count), f"{out_dir}/_checkpoint")
-    counts = read_if_exists(spark, counts_at, WINDOW_SCHEMA)
+    counts = stored_rows(spark, counts_at, sys.maxsize, WINDOW_SCHEMA)
     if counts is None:
-        return spark.createDataFrame([], WINDOW_SCHEMA).drop("batch_id")
+        return spark.createDataFrame([], WINDOW_SCHEMA)
     still_open = summed(counts.where(~is_closed(latest_until(sys.maxsize))))
     return read_back(spark, closed_at, WINDOW_SCHEMA).drop("batch_id").unionByName(still_open)
 
@@ -144,33 +152,46 @@ def like_outcomes_stream(spark: SparkSession, base: str, out_dir: str | None = N
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply requests as they arrive, giving each the outcome the batch job would.
 
-    Each micro-batch is judged against the stored reactions of its own pairs, those accepted by
-    earlier micro-batches included; its outcomes and accepted reactions go to ``batch_id=N`` folders
-    that a retried batch overwrites, so no request is lost or applied twice. The stored
-    reactions after the stream are the static table plus the ``accepted`` folder.
+    Copies of a request collapse before any shuffle, and requests that an earlier micro-batch has
+    judged are recognised among the stored outcomes of their range of seqs, so no state
+    grows in the executors. The rest is judged against the stored reactions of its own pairs, those
+    accepted by earlier micro-batches included; its outcomes and accepted reactions go to
+    ``batch_id=N`` folders that a retried batch overwrites, so no request is lost or applied twice.
+    The stored reactions after the stream are the static table plus the ``accepted`` folder.
     """
     out_dir = out_dir or run_dir(spark, "like_outcomes_stream")
     likes, users, videos = (read_table(spark, base, n) for n in ("video_likes", "users", "videos"))
     accepted_at, outcomes_at = f"{out_dir}/accepted", f"{out_dir}/outcomes"
+    part = F.floor(F.coalesce("seq", F.lit(0)) / SEQ_PART).cast("bigint")
+
+    def unjudged(arrived: DataFrame, batch_id: int) -> DataFrame:
+        judged = read_if_exists(spark, outcomes_at, JUDGED_SCHEMA)
+        if judged is None:
+            return arrived
+        parts = [r[0] for r in arrived.select(part).distinct().collect()]
+        known = judged.where((F.col("batch_id") < batch_id) & F.col("part").isin(parts)).select(F.col("seq").alias("known_seq"))
+        write_batch(arrived.join(known, F.col("seq").eqNullSafe(F.col("known_seq")), "left_anti"), f"{out_dir}/new", batch_id)
+        return read_back(spark, f"{out_dir}/new/batch_id={batch_id}", schemas.LIKE_REQUESTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/arrived", batch_id)
-        arrived = read_back(spark, f"{out_dir}/arrived/batch_id={batch_id}", schemas.LIKE_REQUESTS)
+        write_batch(distinct_requests(batch), f"{out_dir}/arrived", batch_id)
+        arrived = unjudged(read_back(spark, f"{out_dir}/arrived/batch_id={batch_id}", schemas.LIKE_REQUESTS), batch_id)
         earlier = read_if_exists(spark, accepted_at)
         current = likes.select("user_id", "video_id", "is_dislike")
         if earlier is not None:
             current = current.unionByName(earlier.where(F.col("batch_id") < batch_id)
                                                  .select("user_id", "video_id", "is_dislike"))
         current = current.join(arrived.select("user_id", "video_id").distinct(), ["user_id", "video_id"], "left_semi")
-        write_batch(outcomes(arrived, current, users, videos), outcomes_at, batch_id)
-        judged = read_back(spark, f"{outcomes_at}/batch_id={batch_id}", OUTCOME_SCHEMA)
+        write_batch(outcomes(arrived, current, users, videos).withColumn("part", part), outcomes_at, batch_id, ["part"])
+        judged = read_back(spark, outcomes_at, JUDGED_SCHEMA).where(F.col("batch_id") == batch_id)
         write_batch(judged.where(F.col("outcome") == "ok")
                           .select("user_id", "video_id", F.coalesce("is_dislike", F.lit(False)).alias("is_dislike")),
                     accepted_at, batch_id)
 
-    reqs = stream_table(spark, base, "like_requests", max_files_per_trigger).dropDuplicates(["seq"])
-    run_available(reqs.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(outcomes_at).select(*OUTCOME_SCHEMA.fieldNames())
+    requests = stream_table(spark, base, "like_requests", max_files_per_trigger)
+    run_available(requests.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
+    judged = read_if_exists(spark, outcomes_at, JUDGED_SCHEMA)
+    return spark.createDataFrame([], OUTCOME_SCHEMA) if judged is None else judged.select(*OUTCOME_SCHEMA.fieldNames())
 
 
 ARCHIVE_LIKE_REQUESTS_SQL = """

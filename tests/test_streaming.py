@@ -4,6 +4,7 @@ stopped half way, a restart from the checkpoint still gives the same final resul
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 
@@ -100,6 +101,21 @@ def test_lateness_is_judged_row_by_row(spark, scratch):
         (too_late.replace(minute=0, second=0), 7, 1), (hour, 7, 1), (day, 7, 1), (hour, 8, 1), (day + dt.timedelta(days=60), 8, 1)])
 
 
+def test_requests_are_judged_once(spark, sf01, scratch, monkeypatch):
+    """Copies in later micro-batches, far older ones among them, change no outcome, and no request is kept in a state store."""
+    monkeypatch.setattr(request_streams, "SEQ_PART", 100)
+    base, target = f"{scratch}/in", f"{scratch}/in/like_requests.parquet"
+    files = split_copy(spark, sf01, base, "like_requests", 3, "seq")
+    os.makedirs(target)
+    for i, f in enumerate([*files, files[0], files[2]]):
+        copy = f"{target}/{i}.parquet"
+        shutil.copy(f, copy)
+        os.utime(copy, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = request_streams.like_outcomes_stream(spark, base, out_dir=f"{scratch}/out", max_files_per_trigger=1)
+    assert_same(got, sf01, reactions.ADD_LIKES_BATCH_SQL)
+    assert not os.path.exists(f"{scratch}/out/_checkpoint/state")
+
+
 def test_audit_stream_matches_batch_rows(spark, sf01, scratch):
     got = audit_stream.audit_log_stream(spark, sf01, out_dir=os.path.join(scratch, "out"))
     assert got.where("added_at IS NULL").count() == 0
