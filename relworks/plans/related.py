@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relworks.operators.relational import top_n_per_group
+from relworks.operators.overlap import most_in_common
 from relworks.sources.tables import read_tables
 
 
 def liked_together(likes: DataFrame, videos: DataFrame, n: int = 10) -> DataFrame:
     """(video_id, rank, related_id, common): for each video the ``n`` others with the most users who
-    like both; ties go to the smaller id. The work grows with the square of one user's likes, not
-    with a video's: users are the join key, and pairs are counted before the shuffle."""
-    liked = (likes.where("is_dislike IS NOT TRUE").select("user_id", "video_id").distinct()
-                  .join(videos.select(F.col("id").alias("video_id")), "video_id", "left_semi"))
-    pairs = (liked.join(liked.withColumnRenamed("video_id", "related_id"), "user_id").where("video_id != related_id")
-                  .groupBy("video_id", "related_id").agg(F.count(F.lit(1)).alias("common")))
-    ranked = top_n_per_group(pairs, ["video_id"], [F.col("common").desc(), F.col("related_id").asc()], n)
-    return ranked.select("video_id", "rank", "related_id", "common")
+    like both; ties go to the smaller id."""
+    liked = (likes.where("is_dislike IS NOT TRUE").select(F.col("video_id").alias("item"), F.col("user_id").alias("grp"))
+                  .join(videos.select(F.col("id").alias("item")), "item", "left_semi"))
+    return most_in_common(liked, n).select(F.col("item").alias("video_id"), "rank", F.col("other").alias("related_id"), "common")
 
 
 def related_videos(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from relworks.functions.dates import parse_legacy_timestamp
 from relworks.functions.names import greeting
 from relworks.functions.text import approved
 from relworks.operators.graph import connected_components
+from relworks.operators.overlap import most_in_common
 from relworks.session import run_dir
 from relworks.sources.sinks import read_back, write_snapshot
 from relworks.sources.tables import read_table, read_tables
@@ -29,6 +30,20 @@ def friends_of(spark: SparkSession, base: str) -> DataFrame:
     return friendships(read_table(spark, base, "friend_requests"))
 
 
+def suggest_friends(requests: DataFrame, n: int = 10) -> DataFrame:
+    """(user_id, rank, suggested_id, common): for each user the ``n`` people who share most friends
+    with them and aren't their friends yet; ties go to the smaller id."""
+    friends = friendships(requests)
+    best = most_in_common(friends.select(F.col("user_id").alias("item"), F.col("friend_id").alias("grp")), n,
+                          taken=friends.select(F.col("user_id").alias("item"), F.col("friend_id").alias("other")))
+    return best.select(F.col("item").alias("user_id"), "rank", F.col("other").alias("suggested_id"), "common")
+
+
+def friend_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Ten people for every user to befriend, by the number of friends they share."""
+    return suggest_friends(read_table(spark, base, "friend_requests"))
+
+
 def top_friends(requests: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
     """Per user, the friend who sent them most messages (lowest friend id on ties).
 
@@ -165,6 +180,17 @@ WITH ok AS (SELECT initiator_user_id a, target_user_id b FROM friend_requests
 SELECT a AS user_id, b AS friend_id FROM ok UNION SELECT b, a FROM ok
 """
 
+FRIEND_SUGGESTIONS_SQL = """
+WITH ok AS (SELECT initiator_user_id a, target_user_id b FROM friend_requests
+            WHERE lower(trim(status)) = 'approved'),
+fr AS (SELECT a AS user_id, b AS friend_id FROM ok UNION SELECT b, a FROM ok),
+p AS (SELECT x.user_id, y.user_id AS suggested_id, count(*) AS common FROM fr x JOIN fr y USING (friend_id)
+      WHERE x.user_id != y.user_id GROUP BY 1, 2)
+SELECT user_id, (row_number() OVER w)::int AS rank, suggested_id, common FROM p
+WHERE NOT EXISTS (SELECT 1 FROM fr WHERE fr.user_id = p.user_id AND fr.friend_id = p.suggested_id)
+WINDOW w AS (PARTITION BY user_id ORDER BY common DESC, suggested_id) QUALIFY row_number() OVER w <= 10
+"""
+
 TOP_FRIEND_SQL = """
 WITH ok AS (SELECT initiator_user_id a, target_user_id b FROM friend_requests
             WHERE lower(trim(status)) = 'approved'),
