@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relworks.functions.text import strip_space, text_key
-from relworks.operators.quality import all_null, raise_on_reject
+from relworks.operators.quality import all_null, raise_on_reject, require_any
 from relworks.session import run_dir
 from relworks.sources.sinks import write_snapshot
 from relworks.sources.tables import read_table
@@ -113,8 +113,7 @@ def require_name_or_description(spark: SparkSession, base: str, mode: str = "fla
     """Reject videos with neither a name nor a description; rejects are written with a reason."""
     out_dir = out_dir or run_dir(spark, "require_name_or_description")
     videos = read_table(spark, base, "videos")
-    rejects = (videos.where(all_null(["video_name", "description"]))
-                     .withColumn("reason", F.lit("name_and_description_null")))
+    _, rejects = require_any(videos, ["video_name", "description"], "name_and_description_null")
     write_snapshot(rejects, f"{out_dir}/videos_rejects")
     return name_or_description(videos, mode)
 

@@ -29,3 +29,11 @@ def test_guard_raise_mode(spark):
         integrity.name_or_description(videos, mode="raise").collect()
     ok = videos.where("id < 4")
     assert integrity.name_or_description(ok, mode="raise").count() == 3
+
+
+def test_guard_writes_its_rejects(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    flags = integrity.require_name_or_description(spark, base, out_dir=str(tmp_path))
+    rejects = spark.read.parquet(f"{tmp_path}/videos_rejects")
+    assert {r.reason for r in rejects.collect()} <= {"name_and_description_null"}
+    assert sorted(str(r.id) for r in rejects.collect()) == sorted(str(r.video_id) for r in flags.where("NOT accepted").collect())
