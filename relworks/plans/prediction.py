@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from relworks.functions.dates import DEFAULT_AS_OF, completed_years, ntz
 from relworks.functions.text import text_key
 from relworks.plans.reactions import distinct_requests
-from relworks.session import checkpoint_root
+from relworks.session import checkpoint_root, run_dir
+from relworks.sources.sinks import read_back, write_snapshot
 from relworks.sources.tables import read_tables
 
 FEATURES = ["user_rate", "video_rate", "user_n", "video_n", "is_m", "is_f", "no_gender", "age", "no_age",
@@ -62,14 +63,17 @@ def features(pairs: DataFrame, past: History, profiles: DataFrame, videos: DataF
 
     Rates come from ``past``; with ``leave_one_out`` each row's own label is taken out of
     its user's and video's counts (the rows of ``pairs`` must then be those that ``past`` counts).
+
+    What is known of each user, and of each video, is put together first. The pairs, of which
+    there are far more, are then shuffled once by user and once by video.
     """
     own = F.col("label") if leave_one_out else F.lit(0.0)
     seen = F.lit(1.0) if leave_one_out else F.lit(0.0)
     prof = profiles.select("user_id", text_key("gender").alias("_g"),
                            completed_years("birthday", ntz(as_of)).alias("_age"))
     vinfo = videos.select(F.col("id").alias("video_id"), "viewcount", "video_length")
-    j = (pairs.join(past.users, "user_id", "left").join(past.videos, "video_id", "left")
-              .join(prof, "user_id", "left").join(vinfo, "video_id", "left"))
+    j = (pairs.join(past.users.join(prof, "user_id", "full"), "user_id", "left")
+              .join(past.videos.join(vinfo, "video_id", "full"), "video_id", "left"))
     un = F.coalesce(F.col("_un"), F.lit(0)) - seen
     vn = F.coalesce(F.col("_vn"), F.lit(0)) - seen
     return j.select(
@@ -89,11 +93,21 @@ def features(pairs: DataFrame, past: History, profiles: DataFrame, videos: DataF
 
 
 def fit(train_rows: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Fit the feature assembly and logistic regression on rows from ``features``."""
+    """Fit the feature assembly and logistic regression on rows from ``features``.
+
+    Fitting reads the rows several times, so they are stored first: else each reading would
+    join and shuffle all reactions again. The model is stored and loaded too, which leaves its
+    training summary behind: that holds the session, and can't be sent to tasks once the session
+    has observed metrics.
+    """
+    rows = train_rows.select(*FEATURES, "label")
+    out_dir = run_dir(rows.sparkSession, "dislike_prediction")
+    stored = write_snapshot(rows, f"{out_dir}/training")
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg,
                                  standardization=True)]
-    return Pipeline(stages=stages).fit(train_rows)
+    Pipeline(stages=stages).fit(read_back(rows.sparkSession, stored, rows.schema)).save(f"{out_dir}/model")
+    return PipelineModel.load(f"{out_dir}/model")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

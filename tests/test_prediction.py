@@ -1,6 +1,10 @@
+import contextlib
+import io
 import math
 import os
+import re
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from relworks.plans import prediction
@@ -61,3 +65,58 @@ def test_query_scores_every_known_request(spark):
     want = reqs.where("user_id IS NOT NULL AND video_id IS NOT NULL").select("seq").distinct().count()
     assert out.count() == want
     assert out.where("p_dislike IS NULL OR p_dislike < 0 OR p_dislike > 1").count() == 0
+
+
+def small_tables(spark):
+    """Reactions by users 1 to 3 to videos 1 to 4; profiles of users 2 to 5; rows of videos 3 to 6. All made up for the tests."""
+    likes = spark.createDataFrame([(u, v, (u + v) % 2 == 0) for u in range(1, 4) for v in range(1, 5)],
+                                  "user_id long, video_id long, is_dislike boolean")
+    profiles = spark.createDataFrame([(u, "m", None) for u in range(2, 6)], "user_id long, gender string, birthday date")
+    videos = spark.createDataFrame([(v, 100, 60) for v in range(3, 7)], "id long, viewcount long, video_length long")
+    return prediction.labelled(likes), profiles, videos
+
+
+def test_features_of_pairs_known_in_part(spark):
+    train, profiles, videos = small_tables(spark)
+    pairs = spark.createDataFrame([(1, 6), (2, 3), (5, 1), (9, 9)], "user_id long, video_id long")
+    rows = prediction.features(pairs, prediction.history(train), profiles, videos).collect()
+    got = {r.user_id: (round(math.expm1(r.user_n)), round(math.expm1(r.video_n)), r.is_m, r.no_gender, round(math.expm1(r.log_views)))
+           for r in rows}
+    assert len(rows) == 4
+    assert got == {1: (4, 0, 0.0, 1.0, 100), 2: (4, 3, 1.0, 0.0, 100), 5: (0, 3, 1.0, 0.0, 0), 9: (0, 0, 0.0, 1.0, 0)}
+
+
+def test_pairs_are_shuffled_once_by_user_and_once_by_video(spark):
+    train, profiles, videos = small_tables(spark)
+    past = prediction.history(train)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            prediction.features(train, past, profiles, videos, leave_one_out=True).explain(mode="formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*label#.*\nArguments: hashpartitioning\((\w+)#", plan.getvalue())
+    assert sorted(shuffled) == ["user_id", "video_id"]
+
+
+def test_fitting_computes_training_rows_once(spark):
+    train, profiles, videos = small_tables(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        computed.add(1)
+        return x
+
+    rows = prediction.features(train, prediction.history(train), profiles, videos, leave_one_out=True)
+    prediction.fit(rows.withColumn("age", F.udf(counted, "double")("age")))
+    assert computed.value == 12
+
+
+def test_scores_after_the_session_observed_metrics(spark):
+    train, profiles, videos = small_tables(spark)
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get == {"n": 3}
+    rows = prediction.features(train, prediction.history(train), profiles, videos, leave_one_out=True)
+    assert all(0 <= r.p_dislike <= 1 for r in prediction.score(prediction.fit(rows), rows).collect())
